@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gristmill.operators import sketches, text
 from gristmill.operators.ranking import rank_rows
 from gristmill.session import work_path
-from gristmill.sinks.reports import write_lines, write_parquet
+from gristmill.sinks.reports import stage, write_lines, write_parquet
 from gristmill.sources.tables import read_named
 from gristmill.sources.text import corpus_size, read_corpus, read_index_report
 
@@ -81,8 +81,9 @@ def term_document_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def inverted_index_report(spark: SparkSession, root: str) -> DataFrame:
     """The inverted index, also written as index text under the work folder."""
-    index = text.inverted_index(_tf(spark, root))
-    write_lines(index, work_path(spark, "inverted_index_report"), text.index_line(index))
+    out = work_path(spark, "inverted_index_report")
+    index = stage(text.inverted_index(_tf(spark, root)), f"{out}/table")
+    write_lines(index, f"{out}/text", text.index_line(index))
     return index
 
 
@@ -111,9 +112,10 @@ def tfidf_scores_job(spark: SparkSession, root: str, output_path: str) -> None:
 
 def tfidf_report(spark: SparkSession, root: str) -> DataFrame:
     """TF and IDF per (doc, term), also written as the TF and IDF text report."""
-    scores = tfidf_scores(spark, root)
-    write_lines(scores, work_path(spark, "tfidf_report"), text.tfidf_line(scores))
-    return scores.select("doc", "term", "tf", "idf")
+    out = work_path(spark, "tfidf_report")
+    scores = stage(tfidf_scores(spark, root).drop("tfidf"), f"{out}/table")
+    write_lines(scores, f"{out}/text", text.tfidf_line(scores))
+    return scores
 
 
 def top_terms_per_document(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

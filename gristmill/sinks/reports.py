@@ -31,3 +31,10 @@ def write_key_count(df: DataFrame, path: str, key: str, count: str = "count") ->
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write a typed table; fails if ``path`` exists."""
     df.write.mode("errorifexists").parquet(path)
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet and read it back, so that several outputs share one
+    computation and the lineage ends at a table in shared storage."""
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
