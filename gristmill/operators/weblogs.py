@@ -48,27 +48,34 @@ def _session_tz(df: DataFrame) -> str:
     return df.sparkSession.conf.get("spark.sql.session.timeZone")
 
 
-def parse_access_log(lines: DataFrame, on_error: str = "fail", line_col: str = "line") -> DataFrame:
+def parse_access_log(lines: DataFrame, on_error: str = "fail", columns: list[str] | None = None,
+                     line_col: str = "line") -> DataFrame:
     """Typed log rows, one per distinct (log_file, line_no).
 
-    Rows with equal (log_file, line_no) are copies of one line; one is kept. Invalid lines
-    stop the job in ``fail`` mode and are skipped in ``drop`` mode. The copies are removed
-    after parsing, so the shuffle carries only the typed columns a query goes on to use.
+    Rows with equal (log_file, line_no) are copies of one line, equal in every column, so
+    deduplicating on the key and the parsed ``columns`` keeps one of them; it plans as a
+    partial and a final hash aggregation, and the shuffle carries only those columns.
+    ``columns`` defaults to the whole log schema; naming fewer skips the other extractions.
+    Invalid lines stop the job in ``fail`` mode and are skipped in ``drop`` mode.
     """
+    columns = list(columns or LOG_COLUMNS)
     fields = logformat.log_fields(F.col(line_col))
-    parsed = lines.select(*KEYS, *[c.alias(n) for n, c in fields.items()])
+    wanted = {n: fields[n] for n in columns}
+    wanted.setdefault("ts", fields["ts"])
+    parsed = lines.select(*KEYS, *[c.alias(n) for n, c in wanted.items()])
     message = F.concat(F.lit("malformed access log line at "), F.col("log_file"), F.lit(":"),
                        F.col("line_no").cast("string"))
     checked = enforce(parsed, F.col("ts").isNotNull(), on_error, message)
-    return checked.dropDuplicates(KEYS)
+    return checked.select(*KEYS, *columns).dropDuplicates()
 
 
 def invalid_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The lines that fail validation, each (log_file, line_no) once, with the reason."""
     reason = logformat.malformed_reason(F.col(line_col))
+    # Copies are equal in every column, so one per (log_file, line_no) remains.
     return (lines.select(*KEYS, F.col(line_col).alias("line"), reason.alias("reason"))
             .where(F.col("reason").isNotNull())
-            .dropDuplicates(KEYS))
+            .dropDuplicates())
 
 
 def malformed_line_summary(lines: DataFrame) -> DataFrame:

@@ -30,14 +30,19 @@ REPORTS = {
     "agent_hits": ("agent", weblogs.agent_hits),
 }
 
+#: The parsed columns each report reads.
+REPORT_COLUMNS = {"resource_hits": ["request"], "unique_clients": ["request", "client_ip"],
+                  "hourly_hits": ["ts"], "agent_hits": ["agent"]}
+
 
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_named(spark, root, "access_log")
 
 
-def valid_logs(spark: SparkSession, root: str, on_error: str = "drop") -> DataFrame:
-    """The typed rows of the valid lines, each (log_file, line_no) once."""
-    return weblogs.parse_access_log(raw_lines(spark, root), on_error)
+def valid_logs(spark: SparkSession, root: str, columns: list[str] | None = None,
+               on_error: str = "drop") -> DataFrame:
+    """The typed rows of the valid lines, each (log_file, line_no) once, with ``columns``."""
+    return weblogs.parse_access_log(raw_lines(spark, root), on_error, columns)
 
 
 # ---------------------------------------------------------------- file-to-file jobs
@@ -61,7 +66,8 @@ def report_job(spark: SparkSession, report: str, input_path: str, output_path: s
                on_error: str = "fail", tz: str = "UTC") -> None:
     """Write one of the four traffic reports as ``key<TAB>count`` lines."""
     key, build = REPORTS[report]
-    logs = weblogs.parse_access_log(read_table(spark, input_path, "access_log"), on_error)
+    logs = weblogs.parse_access_log(read_table(spark, input_path, "access_log"), on_error,
+                                    REPORT_COLUMNS[report])
     result = build(logs, tz) if report == "hourly_hits" else build(logs)
     write_key_count(result, output_path, key)
 
@@ -110,22 +116,22 @@ def access_log_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def resource_hits_report(spark: SparkSession, root: str) -> DataFrame:
     """Requests per resource target (request, count)."""
-    return weblogs.resource_hits(valid_logs(spark, root))
+    return weblogs.resource_hits(valid_logs(spark, root, ["request"]))
 
 
 def unique_clients_report(spark: SparkSession, root: str) -> DataFrame:
     """Distinct clients per resource target (request, count)."""
-    return weblogs.unique_clients(valid_logs(spark, root))
+    return weblogs.unique_clients(valid_logs(spark, root, ["request", "client_ip"]))
 
 
 def hourly_hits_report(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
     """Requests per hour in ``tz`` (hour, count)."""
-    return weblogs.hourly_hits(valid_logs(spark, root), tz)
+    return weblogs.hourly_hits(valid_logs(spark, root, ["ts"]), tz)
 
 
 def agent_hits_report(spark: SparkSession, root: str) -> DataFrame:
     """Requests per user agent (agent, count)."""
-    return weblogs.agent_hits(valid_logs(spark, root))
+    return weblogs.agent_hits(valid_logs(spark, root, ["agent"]))
 
 
 def _ranked(spark: SparkSession, root: str, report: str, key: str) -> DataFrame:
@@ -158,59 +164,59 @@ def log_report_bundle(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_counts(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.status_counts(valid_logs(spark, root))
+    return weblogs.status_counts(valid_logs(spark, root, ["status"]))
 
 
 def verb_counts(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.verb_counts(valid_logs(spark, root))
+    return weblogs.verb_counts(valid_logs(spark, root, ["verb", "http_version"]))
 
 
 def client_hits(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.client_hits(valid_logs(spark, root))
+    return weblogs.client_hits(valid_logs(spark, root, ["client_ip", "bytes", "request", "ts"]))
 
 
 def referrer_counts(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.referrer_counts(valid_logs(spark, root))
+    return weblogs.referrer_counts(valid_logs(spark, root, ["referrer"]))
 
 
 def bytes_per_resource(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.bytes_per_resource(valid_logs(spark, root))
+    return weblogs.bytes_per_resource(valid_logs(spark, root, ["request", "bytes"]))
 
 
 def bytes_per_hour(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.bytes_per_hour(valid_logs(spark, root))
+    return weblogs.bytes_per_hour(valid_logs(spark, root, ["ts", "bytes"]))
 
 
 def daily_traffic(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.daily_traffic(valid_logs(spark, root))
+    return weblogs.daily_traffic(valid_logs(spark, root, ["ts", "client_ip", "bytes"]))
 
 
 def unique_clients_per_hour(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.unique_clients_per_hour(valid_logs(spark, root))
+    return weblogs.unique_clients_per_hour(valid_logs(spark, root, ["ts", "client_ip"]))
 
 
 def peak_hour_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.peak_hour_per_day(valid_logs(spark, root))
+    return weblogs.peak_hour_per_day(valid_logs(spark, root, ["ts"]))
 
 
 def top_resource_per_hour(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.top_resource_per_hour(valid_logs(spark, root))
+    return weblogs.top_resource_per_hour(valid_logs(spark, root, ["ts", "request"]))
 
 
 def error_hits_per_resource(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.error_hits_per_resource(valid_logs(spark, root))
+    return weblogs.error_hits_per_resource(valid_logs(spark, root, ["request", "status"]))
 
 
 def crawler_traffic(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.crawler_traffic(valid_logs(spark, root))
+    return weblogs.crawler_traffic(valid_logs(spark, root, ["agent", "client_ip"]))
 
 
 def agent_os_counts(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.agent_os_counts(valid_logs(spark, root))
+    return weblogs.agent_os_counts(valid_logs(spark, root, ["agent", "client_ip"]))
 
 
 def page_hits(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.page_hits(valid_logs(spark, root))
+    return weblogs.page_hits(valid_logs(spark, root, ["request", "client_ip"]))
 
 
 def malformed_line_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -218,33 +224,33 @@ def malformed_line_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resource_client_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.resource_client_pairs(valid_logs(spark, root))
+    return weblogs.resource_client_pairs(valid_logs(spark, root, ["request", "client_ip"]))
 
 
 def hourly_hits_local(spark: SparkSession, root: str) -> DataFrame:
     """Requests per hour in the site's zone, Asia/Shanghai."""
-    return weblogs.hourly_hits(valid_logs(spark, root), "Asia/Shanghai")
+    return weblogs.hourly_hits(valid_logs(spark, root, ["ts"]), "Asia/Shanghai")
 
 
 def top_resources_with_clients(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return weblogs.top_resources_with_clients(valid_logs(spark, root), n)
+    return weblogs.top_resources_with_clients(valid_logs(spark, root, ["request", "client_ip"]), n)
 
 
 def approx_unique_clients_per_resource(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_distinct_by(valid_logs(spark, root), "request", "client_ip")
+    return sketches.approx_distinct_by(valid_logs(spark, root, ["request", "client_ip"]), "request", "client_ip")
 
 
 def approx_hourly_unique_clients(spark: SparkSession, root: str) -> DataFrame:
-    logs = valid_logs(spark, root)
+    logs = valid_logs(spark, root, ["ts", "client_ip"])
     from gristmill.functions.logformat import hour_key
     hour = hour_key(F.col("ts"), "UTC", spark.conf.get("spark.sql.session.timeZone"))
     return sketches.approx_distinct_by(logs.withColumn("hour", hour), "hour", "client_ip")
 
 
 def approx_bytes_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_quantiles_by(valid_logs(spark, root), "request", "bytes")
+    return sketches.approx_quantiles_by(valid_logs(spark, root, ["request", "bytes"]), "request", "bytes")
 
 
 def approx_top_resources(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    logs = valid_logs(spark, root).where(F.col("request").isNotNull())
+    logs = valid_logs(spark, root, ["request"]).where(F.col("request").isNotNull())
     return sketches.heavy_hitters(logs, "request", n)

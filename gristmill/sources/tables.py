@@ -22,11 +22,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
-    """Read a Parquet table; for a known raw table, only its documented columns."""
+def read_table(spark: SparkSession, path: str, name: str | None = None,
+               min_partitions: int | None = None) -> DataFrame:
+    """Read a Parquet table; for a known raw table, only its documented columns.
+
+    Parquet splits a file by row groups, so a large file written as one row group is read
+    by one task and every per-row step after it runs serially. When the scan yields fewer
+    partitions than ``min_partitions`` (default: the cluster's default parallelism), the
+    rows are spread round-robin first. Inputs of many files or row groups are left as they
+    are, so large tables pay no extra shuffle.
+    """
     df = spark.read.parquet(path)
     if name in SCHEMAS:
         df = df.select(*SCHEMAS[name])
+    floor = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < floor:
+        df = df.repartition(floor)
     return df
 
 

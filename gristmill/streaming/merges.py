@@ -70,7 +70,7 @@ class HourlyTable:
 
     def merge(self, lines: DataFrame) -> None:
         """Merge the valid lines of ``lines`` (log_file, line_no, line) not merged before."""
-        logs = weblogs.parse_access_log(lines.select(*weblogs.KEYS, "line"), "drop")
+        logs = weblogs.parse_access_log(lines.select(*weblogs.KEYS, "line"), "drop", ["ts"])
         hour = logformat.hour_key(F.col("ts"), self.tz,
                                   self.spark.conf.get("spark.sql.session.timeZone"))
         fresh = logs.select(*weblogs.KEYS, hour.alias("hour")).join(
