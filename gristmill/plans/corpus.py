@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gristmill.operators import sketches, text
 from gristmill.operators.ranking import rank_rows
 from gristmill.session import work_path
-from gristmill.sinks.reports import stage, write_lines, write_parquet
+from gristmill.sinks.reports import stage, stage_shared, write_lines, write_parquet
 from gristmill.sources.tables import read_named
 from gristmill.sources.text import corpus_size, read_corpus, read_index_report
 
@@ -101,8 +101,10 @@ def term_idf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tfidf_scores(spark: SparkSession, root: str) -> DataFrame:
+    """TF-IDF per (doc, term). The (term, doc, tf) table feeds both sides of the join, so it
+    is staged once instead of tokenizing the corpus twice."""
     docs = corpus_documents(spark, root)
-    tf = text.term_frequencies(text.tokenize(docs))
+    tf = stage_shared(text.term_frequencies(text.tokenize(docs)), "term_frequencies")
     return text.tf_idf(tf, text.inverse_document_frequency(tf, text.document_count(docs)))
 
 

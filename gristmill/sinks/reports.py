@@ -38,3 +38,15 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     computation and the lineage ends at a table in shared storage."""
     write_parquet(df, path)
     return df.sparkSession.read.parquet(path)
+
+
+def stage_shared(df: DataFrame, name: str) -> DataFrame:
+    """:func:`stage` under a fresh path in the session's shared checkpoint folder, or ``df``
+    unchanged when the session has none."""
+    from gristmill.session import checkpoint_dir, work_path
+    spark = df.sparkSession
+    try:
+        checkpoint_dir(spark)
+    except RuntimeError:
+        return df
+    return stage(df, work_path(spark, name))
