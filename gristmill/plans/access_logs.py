@@ -62,6 +62,18 @@ def ingest_job(spark: SparkSession, input_path: str, output_path: str,
         write_parquet(weblogs.invalid_lines(lines), quarantine_path)
 
 
+def ingest_files_job(spark: SparkSession, log_dir: str, output_path: str,
+                     quarantine_path: str | None = None, on_error: str = "fail") -> None:
+    """As :func:`ingest_job`, from a folder of raw log files instead of a table of lines:
+    ``log_file`` is each file's path below ``log_dir`` and ``line_no`` its line number."""
+    from gristmill.sources.text import read_log_files
+    lines = read_log_files(spark, log_dir)
+    typed = weblogs.parse_access_log(lines, on_error)
+    write_parquet(typed.select(*weblogs.KEYS, *weblogs.LOG_COLUMNS), output_path)
+    if on_error == "drop" and quarantine_path:
+        write_parquet(weblogs.invalid_lines(lines), quarantine_path)
+
+
 def report_job(spark: SparkSession, report: str, input_path: str, output_path: str,
                on_error: str = "fail", tz: str = "UTC") -> None:
     """Write one of the four traffic reports as ``key<TAB>count`` lines."""
