@@ -39,9 +39,8 @@ def rank_rows(df: DataFrame, order: Sequence[str | Column], rank_col: str = "ran
     once and the tagged table is checkpointed to the shared checkpoint folder, so both
     branches see the same numbering even when a task is retried.
     """
-    spark = df.sparkSession
     from gristmill.session import checkpoint_dir
-    checkpoint_dir(spark)
+    checkpoint_dir(df.sparkSession)
     tagged = (df.orderBy(*_cols(order))
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_id", F.monotonically_increasing_id())
@@ -100,10 +99,9 @@ def _join_to_maxima(rows: DataFrame, maxima: DataFrame, group: Sequence[str],
 def _maxima(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     maxima = rows.groupBy(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)]).agg(
         F.max(value).alias("_max"))
-    from gristmill.session import checkpoint_dir
-    checkpoint_dir(rows.sparkSession)
+    from gristmill.session import materialize
     # Checkpointed so that counting the maxima and joining to them scan the table once.
-    return maxima.checkpoint(eager=True)
+    return materialize(maxima)
 
 
 def max_rows_per_group(df: DataFrame, group: str | Sequence[str], value: str) -> DataFrame:

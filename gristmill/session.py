@@ -53,3 +53,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, never used path under the shared checkpoint folder for staged output."""
     return f"{checkpoint_dir(spark).rstrip('/')}/gristmill-{uuid.uuid4().hex}/{name}"
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    try:
+        checkpoint_dir(spark)
+        return True
+    except RuntimeError:
+        return False
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint when the session has a shared
+    checkpoint folder; otherwise return ``df``, which is then recomputed where reused."""
+    if has_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df

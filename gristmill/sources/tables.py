@@ -63,13 +63,11 @@ def read_table(spark: SparkSession, path: str, name: str | None = None,
     if df.rdd.getNumPartitions() >= floor:
         return df
     spread = df.repartition(floor, *SPREAD_KEYS.get(name, df.columns))
-    from gristmill.session import checkpoint_dir, work_path
-    try:
-        checkpoint_dir(spark)
-    except RuntimeError:
+    from gristmill.session import checkpoint_dir, has_checkpoint_dir, path_exists, work_path
+    if not has_checkpoint_dir(spark):
         return spread
-    key = (name, floor, _fingerprint(spark, df.inputFiles()))
-    if key not in _STAGED:
+    key = (name, floor, checkpoint_dir(spark), _fingerprint(spark, df.inputFiles()))
+    if key not in _STAGED or not path_exists(spark, f"{_STAGED[key]}/_SUCCESS"):
         target = work_path(spark, f"spread-{name or 'table'}")
         spread.write.mode("errorifexists").parquet(target)
         _STAGED[key] = target
