@@ -184,3 +184,8 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, request) AS INTEGER) AS r
        count(*) AS hits, count(DISTINCT client_ip) AS clients
 FROM logs WHERE request IS NOT NULL GROUP BY request
 ORDER BY hits DESC, request LIMIT 20"""
+
+TYPED_LOG_TABLE = PARSED_LOGS + """
+SELECT log_file, line_no, client_ip, ident, auth, ts_utc AS ts, verb, request, http_version,
+       raw_request, status, bytes, referrer, agent
+FROM logs"""

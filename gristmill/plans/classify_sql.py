@@ -68,3 +68,30 @@ SELECT CAST(k AS INTEGER) AS k, count(*) AS rows,
        CAST(sum(CASE WHEN label = own THEN 1 ELSE 0 END) AS BIGINT) AS correct,
        sum(CASE WHEN label = own THEN 1 ELSE 0 END) / count(*) AS accuracy
 FROM lp GROUP BY k"""
+
+#: Weighted votes: each neighbour weighs exp(-dist2 * dist2 / 2); a label's weights are added
+#: in rank order; the largest sum wins, ties to the smallest label.
+WEIGHTED_LABELS = POINTS + """
+, wv AS (
+  SELECT query_id, label,
+         list_reduce(list(exp(-dist2 * dist2 / 2) ORDER BY rank), lambda a, b: a + b) AS score
+  FROM nn GROUP BY query_id, label)
+SELECT query_id AS point_id, label, score FROM wv
+QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY score DESC, label) = 1"""
+
+PLAIN_AND_WEIGHTED_ACCURACY = POINTS + """
+, wv AS (
+  SELECT query_id, label,
+         list_reduce(list(exp(-dist2 * dist2 / 2) ORDER BY rank), lambda a, b: a + b) AS score
+  FROM nn GROUP BY query_id, label),
+weighted AS (
+  SELECT query_id AS point_id, label FROM wv
+  QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY score DESC, label) = 1),
+scored AS (
+  SELECT 'plain' AS method, p.label = p.actual AS hit FROM plain p WHERE p.actual IS NOT NULL
+  UNION ALL
+  SELECT 'weighted', w.label = p.actual FROM weighted w JOIN plain p USING (point_id)
+  WHERE p.actual IS NOT NULL)
+SELECT method, count(*) AS labelled, CAST(sum(CAST(hit AS INTEGER)) AS BIGINT) AS correct,
+       sum(CAST(hit AS INTEGER)) / count(*) AS accuracy
+FROM scored GROUP BY method"""

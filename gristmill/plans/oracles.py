@@ -10,6 +10,8 @@ from gristmill.plans import corpus_sql as C
 from gristmill.plans import ledger_sql as D
 
 ORACLES: dict[str, str] = {
+    "access_log_ingest": L.TYPED_LOG_TABLE,
+    "streaming_log_ingest": L.TYPED_LOG_TABLE,
     "resource_hits_report": L.REQUESTS_PER_RESOURCE,
     "unique_clients_report": L.DISTINCT_CLIENTS_PER_RESOURCE,
     "hourly_hits_report": L.REQUESTS_PER_UTC_HOUR,
@@ -70,6 +72,8 @@ ORACLES: dict[str, str] = {
     "nearest_training_points": K.THREE_NEAREST,
     "knn_report": K.MAJORITY_LABELS,
     "streaming_knn_scoring": K.MAJORITY_LABELS,
+    "weighted_knn_report": K.WEIGHTED_LABELS,
+    "knn_accuracy": K.PLAIN_AND_WEIGHTED_ACCURACY,
     "knn_confusion": K.CONFUSION_COUNTS,
     "knn_k_selection": K.LEAVE_ONE_OUT_ACCURACY,
 }

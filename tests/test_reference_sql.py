@@ -11,6 +11,8 @@ from gristmill.plans.oracles import ORACLES
 from gristmill.streaming import corpus_index, log_streams, point_streams
 
 QUERIES = {
+    "access_log_ingest": A.access_log_ingest,
+    "streaming_log_ingest": log_streams.streaming_log_ingest,
     "resource_hits_report": A.resource_hits_report,
     "unique_clients_report": A.unique_clients_report,
     "hourly_hits_report": A.hourly_hits_report,
@@ -71,6 +73,8 @@ QUERIES = {
     "nearest_training_points": K.nearest_training_points,
     "knn_report": K.knn_report,
     "streaming_knn_scoring": point_streams.streaming_knn_scoring,
+    "weighted_knn_report": K.weighted_knn_report,
+    "knn_accuracy": K.knn_accuracy,
     "knn_confusion": K.knn_confusion,
     "knn_k_selection": K.knn_k_selection,
 }
