@@ -4,10 +4,10 @@ A line is::
 
     client ident auth [dd/MMM/yyyy:HH:mm:ss +hhmm] "request" status bytes "referrer" "agent"
 
-Every field is taken with ``regexp_extract`` over one anchored pattern, so the parser runs in
-the JVM inside whole-stage code generation and Catalyst drops the extractions a query does
-not use. Validity needs only the timestamp group: it is empty when the line does not match,
-and ``try_to_timestamp`` rejects impossible calendar dates.
+All fields come from one match of an anchored pattern, so the parser runs in the JVM inside
+whole-stage code generation and Catalyst drops the fields a query does not use. Validity
+needs only the timestamp group: it is empty when the line does not match, and
+``try_to_timestamp`` rejects impossible calendar dates.
 """
 
 from __future__ import annotations
@@ -47,10 +47,28 @@ GROUPS = {"client_ip": 1, "ident": 2, "auth": 3, "timestamp": 4, "request_text":
           "status": 6, "bytes": 7, "referrer": 8, "agent": 9}
 
 
+_SEP = "\u0000"
+_JOINED = _SEP.join(f"${i}" for i in range(1, len(GROUPS) + 1))
+
+
 def _group(line: Column, name: str) -> Column:
     return F.regexp_extract(line, LINE_PATTERN, GROUPS[name])
 
 
+def _groups(line: Column) -> dict[str, Column]:
+    """All nine groups of a line from one match.
+
+    ``regexp_replace`` rewrites a matching line into its groups joined by NUL and ``split``
+    cuts them apart, so a row costs one match for all fields instead of one per field; the
+    shared expression is evaluated once per row. A line that itself holds a NUL, or does not
+    match, takes ``regexp_extract`` per group instead.
+    """
+    parts = F.split(F.regexp_replace(line, LINE_PATTERN + "(?s:.*)", _JOINED), _SEP, -1)
+    clean = line.rlike(LINE_PATTERN) & ~line.contains(_SEP)
+    return {name: F.when(clean, parts[i - 1]).otherwise(_group(line, name))
+            for name, i in GROUPS.items()}
+
+
 def timestamp(line: Column) -> Column:
     """The line's instant, or null when the line is malformed or its date is not real."""
     text = _group(line, "timestamp")
@@ -62,23 +80,31 @@ def log_fields(line: Column) -> dict[str, Column]:
 
     Values are only meaningful where :func:`timestamp` is not null.
     """
-    request_text = _group(line, "request_text")
+    g = _groups(line)
+    request_text = g["request_text"]
     parsed = request_text.rlike(REQUEST_PATTERN)
-    bytes_text = _group(line, "bytes")
+    request_parts = F.split(F.regexp_replace(request_text, REQUEST_PATTERN, "$1\u0000$2\u0000$3"),
+                            _SEP, -1)
+    plain = ~request_text.contains(_SEP)
+
+    def request_group(i: int) -> Column:
+        return F.when(plain, request_parts[i - 1]).otherwise(
+            F.regexp_extract(request_text, REQUEST_PATTERN, i))
+
+    bytes_text = g["bytes"]
     return {
-        "client_ip": _group(line, "client_ip"),
-        "ident": _group(line, "ident"),
-        "auth": _group(line, "auth"),
-        "ts": timestamp(line),
-        "verb": F.when(parsed, F.regexp_extract(request_text, REQUEST_PATTERN, 1)),
-        "request": F.when(parsed, F.regexp_extract(request_text, REQUEST_PATTERN, 2)),
-        "http_version": F.when(
-            parsed, F.nullif(F.regexp_extract(request_text, REQUEST_PATTERN, 3), F.lit(""))),
+        "client_ip": g["client_ip"],
+        "ident": g["ident"],
+        "auth": g["auth"],
+        "ts": F.try_to_timestamp(g["timestamp"], F.lit(TIMESTAMP_FORMAT)),
+        "verb": F.when(parsed, request_group(1)),
+        "request": F.when(parsed, request_group(2)),
+        "http_version": F.when(parsed, F.nullif(request_group(3), F.lit(""))),
         "raw_request": F.when(~parsed, request_text),
-        "status": _group(line, "status").cast("int"),
+        "status": g["status"].cast("int"),
         "bytes": F.when(bytes_text != "-", bytes_text.cast("bigint")),
-        "referrer": _group(line, "referrer"),
-        "agent": _group(line, "agent"),
+        "referrer": g["referrer"],
+        "agent": g["agent"],
     }
 
 

@@ -98,3 +98,10 @@ def test_parse_plan_has_no_python(spark, data_root):
     plan = weblogs.resource_hits(weblogs.parse_access_log(lines, "drop"))._jdf \
         .queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_line_holding_a_nul_character(spark):
+    # A made-up line whose agent carries a NUL byte.
+    line = '10.0.0.1 - - [02/Mar/2026:08:00:00 +0800] "GET /n HTTP/1.1" 200 1 "-" "bad\x00agent"'
+    row = weblogs.parse_access_log(frame(spark, [line]), "fail").first()
+    assert (row["request"], row["agent"], row["bytes"]) == ("/n", "bad\x00agent", 1)
