@@ -55,59 +55,94 @@ def _group(line: Column, name: str) -> Column:
     return F.regexp_extract(line, LINE_PATTERN, GROUPS[name])
 
 
-def _groups(line: Column) -> dict[str, Column]:
-    """All nine groups of a line from one match.
+def log_groups(line: Column) -> Column:
+    """The nine groups of a line as an array, from one match; empty strings when the line
+    does not match.
 
     ``regexp_replace`` rewrites a matching line into its groups joined by NUL and ``split``
-    cuts them apart, so a row costs one match for all fields instead of one per field; the
-    shared expression is evaluated once per row. A line that itself holds a NUL, or does not
-    match, takes ``regexp_extract`` per group instead.
+    cuts them apart, so a row costs one match for all fields instead of one per field. A line
+    that itself holds a NUL takes ``regexp_extract`` per group instead. Project this as its
+    own column so that it is evaluated once per row.
     """
     parts = F.split(F.regexp_replace(line, LINE_PATTERN + "(?s:.*)", _JOINED), _SEP, -1)
     clean = line.rlike(LINE_PATTERN) & ~line.contains(_SEP)
-    return {name: F.when(clean, parts[i - 1]).otherwise(_group(line, name))
-            for name, i in GROUPS.items()}
+    return F.when(clean, parts).otherwise(F.array(*[_group(line, n) for n in GROUPS]))
 
 
-def timestamp(line: Column) -> Column:
-    """The line's instant, or null when the line is malformed or its date is not real."""
-    text = _group(line, "timestamp")
-    return F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
+def request_groups(request_text: Column) -> Column:
+    """(verb, target, version) of a parsed request as an array, or null when the request is
+    not ``VERB target [HTTP/version]``; one match, projected as its own column."""
+    parts = F.split(F.regexp_replace(request_text, REQUEST_PATTERN, "$1\u0000$2\u0000$3"),
+                    _SEP, -1)
+    extracted = F.array(*[F.regexp_extract(request_text, REQUEST_PATTERN, i) for i in (1, 2, 3)])
+    return F.when(request_text.rlike(REQUEST_PATTERN),
+                  F.when(request_text.contains(_SEP), extracted).otherwise(parts))
 
 
-def log_fields(line: Column) -> dict[str, Column]:
-    """Typed columns of a parsed line, in the order of the log schema.
-
-    Values are only meaningful where :func:`timestamp` is not null.
-    """
-    g = _groups(line)
-    request_text = g["request_text"]
-    parsed = request_text.rlike(REQUEST_PATTERN)
-    request_parts = F.split(F.regexp_replace(request_text, REQUEST_PATTERN, "$1\u0000$2\u0000$3"),
-                            _SEP, -1)
-    plain = ~request_text.contains(_SEP)
-
-    def request_group(i: int) -> Column:
-        return F.when(plain, request_parts[i - 1]).otherwise(
-            F.regexp_extract(request_text, REQUEST_PATTERN, i))
-
-    bytes_text = g["bytes"]
+def fields_from_groups(g: Column, r: Column) -> dict[str, Column]:
+    """Typed columns of the log schema from :func:`log_groups` ``g`` and
+    :func:`request_groups` ``r`` of ``g``'s request text."""
+    def at(name: str) -> Column:
+        return g[GROUPS[name] - 1]
+    bytes_text = at("bytes")
     return {
-        "client_ip": g["client_ip"],
-        "ident": g["ident"],
-        "auth": g["auth"],
-        "ts": F.try_to_timestamp(g["timestamp"], F.lit(TIMESTAMP_FORMAT)),
-        "verb": F.when(parsed, request_group(1)),
-        "request": F.when(parsed, request_group(2)),
-        "http_version": F.when(parsed, F.nullif(request_group(3), F.lit(""))),
-        "raw_request": F.when(~parsed, request_text),
-        "status": g["status"].cast("int"),
+        "client_ip": at("client_ip"),
+        "ident": at("ident"),
+        "auth": at("auth"),
+        "ts": F.try_to_timestamp(at("timestamp"), F.lit(TIMESTAMP_FORMAT)),
+        "verb": r[0],
+        "request": r[1],
+        "http_version": F.nullif(r[2], F.lit("")),
+        "raw_request": F.when(r.isNull(), at("request_text")),
+        "status": at("status").cast("int"),
         "bytes": F.when(bytes_text != "-", bytes_text.cast("bigint")),
-        "referrer": g["referrer"],
-        "agent": g["agent"],
+        "referrer": at("referrer"),
+        "agent": at("agent"),
     }
 
 
+#: The line group each typed column is read from.
+COLUMN_GROUPS = {"client_ip": "client_ip", "ident": "ident", "auth": "auth", "ts": "timestamp",
+                 "verb": "request_text", "request": "request_text",
+                 "http_version": "request_text", "raw_request": "request_text",
+                 "status": "status", "bytes": "bytes", "referrer": "referrer", "agent": "agent"}
+
+
+def direct_fields(line: Column, columns: list[str]) -> dict[str, Column]:
+    """Typed ``columns`` (and ``ts``) with one ``regexp_extract`` per group used; cheaper
+    than :func:`log_groups` when a query reads a single group besides the timestamp."""
+    def group(name: str) -> Column:
+        return _group(line, name)
+    out: dict[str, Column] = {"ts": timestamp(line)}
+    text = group("request_text")
+    parsed = text.rlike(REQUEST_PATTERN)
+    for c in columns:
+        if c in ("verb", "request", "http_version"):
+            i = {"verb": 1, "request": 2, "http_version": 3}[c]
+            value = F.regexp_extract(text, REQUEST_PATTERN, i)
+            out[c] = F.when(parsed, F.nullif(value, F.lit("")) if c == "http_version" else value)
+        elif c == "raw_request":
+            out[c] = F.when(~parsed, text)
+        elif c == "status":
+            out[c] = group("status").cast("int")
+        elif c == "bytes":
+            b = group("bytes")
+            out[c] = F.when(b != "-", b.cast("bigint"))
+        elif c != "ts":
+            out[c] = group(COLUMN_GROUPS[c])
+    return out
+
+
+def request_text(g: Column) -> Column:
+    return g[GROUPS["request_text"] - 1]
+
+
+def timestamp(line: Column) -> Column:
+    """The line's instant, or null when the line is malformed or its date is not real."""
+    text = _group(line, "timestamp")
+    return F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
+
+
 def malformed_reason(line: Column) -> Column:
     """Why a line is invalid: ``blank``, ``bad_timestamp`` or ``no_match``; null when valid."""
     return (

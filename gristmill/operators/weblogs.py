@@ -48,6 +48,32 @@ def _session_tz(df: DataFrame) -> str:
     return df.sparkSession.conf.get("spark.sql.session.timeZone")
 
 
+def with_log_fields(lines: DataFrame, columns: list[str], keep: list[str],
+                    line_col: str = "line") -> DataFrame:
+    """``keep`` columns plus the parsed ``columns`` (and ``ts``) of each line.
+
+    When the columns come from at most one group besides the timestamp, each is extracted
+    directly. Otherwise the line's groups and its request's groups are each projected as one
+    column before the fields are taken from them, so every row pays one match per pattern.
+    """
+    groups = {logformat.COLUMN_GROUPS[c] for c in columns} - {"timestamp"}
+    if len(groups) <= 1:
+        fields = logformat.direct_fields(F.col(line_col), columns)
+        wanted = {n: fields[n] for n in columns}
+        wanted.setdefault("ts", fields["ts"])
+        return lines.select(*keep, *[c.alias(n) for n, c in wanted.items()])
+    staged = lines.select(*keep, logformat.log_groups(F.col(line_col)).alias("_g"))
+    if any(c in ("verb", "request", "http_version", "raw_request") for c in columns):
+        staged = staged.select(*keep, "_g", logformat.request_groups(
+            logformat.request_text(F.col("_g"))).alias("_r"))
+    else:
+        staged = staged.withColumn("_r", F.lit(None).cast("array<string>"))
+    fields = logformat.fields_from_groups(F.col("_g"), F.col("_r"))
+    wanted = {n: fields[n] for n in columns}
+    wanted.setdefault("ts", fields["ts"])
+    return staged.select(*keep, *[c.alias(n) for n, c in wanted.items()])
+
+
 def parse_access_log(lines: DataFrame, on_error: str = "fail", columns: list[str] | None = None,
                      line_col: str = "line") -> DataFrame:
     """Typed log rows, one per distinct (log_file, line_no).
@@ -59,10 +85,7 @@ def parse_access_log(lines: DataFrame, on_error: str = "fail", columns: list[str
     Invalid lines stop the job in ``fail`` mode and are skipped in ``drop`` mode.
     """
     columns = list(columns or LOG_COLUMNS)
-    fields = logformat.log_fields(F.col(line_col))
-    wanted = {n: fields[n] for n in columns}
-    wanted.setdefault("ts", fields["ts"])
-    parsed = lines.select(*KEYS, *[c.alias(n) for n, c in wanted.items()])
+    parsed = with_log_fields(lines, columns, KEYS, line_col)
     message = F.concat(F.lit("malformed access log line at "), F.col("log_file"), F.lit(":"),
                        F.col("line_no").cast("string"))
     checked = enforce(parsed, F.col("ts").isNotNull(), on_error, message)

@@ -27,10 +27,7 @@ def _source(spark: SparkSession, source: str, max_files: int | None) -> DataFram
 
 def _typed(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Valid lines, parsed, projected to ``columns``, each (log_file, line_no) once."""
-    fields = logformat.log_fields(F.col("line"))
-    wanted = {n: fields[n] for n in columns}
-    wanted.setdefault("ts", fields["ts"])
-    parsed = lines.select(*weblogs.KEYS, *[c.alias(n) for n, c in wanted.items()])
+    parsed = weblogs.with_log_fields(lines, columns, weblogs.KEYS)
     return parsed.where(F.col("ts").isNotNull()).select(*weblogs.KEYS, *columns) \
         .dropDuplicates(weblogs.KEYS)
 
