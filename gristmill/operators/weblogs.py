@@ -17,6 +17,9 @@ from gristmill.operators.validation import enforce
 
 KEYS = ["log_file", "line_no"]
 
+#: Parses reading at most this many line groups extract each group directly.
+DIRECT_GROUP_LIMIT = 4
+
 LOG_COLUMNS = ["client_ip", "ident", "auth", "ts", "verb", "request", "http_version",
                "raw_request", "status", "bytes", "referrer", "agent"]
 
@@ -52,12 +55,15 @@ def with_log_fields(lines: DataFrame, columns: list[str], keep: list[str],
                     line_col: str = "line") -> DataFrame:
     """``keep`` columns plus the parsed ``columns`` (and ``ts``) of each line.
 
-    When the columns come from at most one group besides the timestamp, each is extracted
-    directly. Otherwise the line's groups and its request's groups are each projected as one
-    column before the fields are taken from them, so every row pays one match per pattern.
+    When the columns come from at most :data:`DIRECT_GROUP_LIMIT` groups besides the
+    timestamp, each is extracted directly. Otherwise, as for a full ingest, the line's groups
+    and its request's groups are each projected as one column before the fields are taken
+    from them, so every row pays one match per pattern. Reports read few groups and filter
+    on them, and Catalyst pushes those filters into the scan, where each would evaluate the
+    shared array again; direct extraction is cheaper there.
     """
     groups = {logformat.COLUMN_GROUPS[c] for c in columns} - {"timestamp"}
-    if len(groups) <= 1:
+    if len(groups) <= DIRECT_GROUP_LIMIT:
         fields = logformat.direct_fields(F.col(line_col), columns)
         wanted = {n: fields[n] for n in columns}
         wanted.setdefault("ts", fields["ts"])
