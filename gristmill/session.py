@@ -36,13 +36,18 @@ def build_session(master: str | None = None, app_name: str = "gristmill",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, from ``spark.checkpoint.dir``.
 
-    The SparkContext's own setting wins when it was set with ``setCheckpointDir``.
+    The SparkContext's own setting wins when it was set with ``setCheckpointDir``. A session
+    in local mode without either gets a fresh local folder; on a cluster it is an error.
     """
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and spark.sparkContext.master.startswith("local"):
+        # In local mode every executor runs in this process, so a local folder is shared.
+        import tempfile
+        configured = tempfile.mkdtemp(prefix="gristmill-checkpoints-")
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext._jsc.sc().getCheckpointDir().get()
