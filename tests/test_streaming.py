@@ -117,3 +117,17 @@ def test_upsert_keeps_newest_row(spark, scratch):
     got = {r["c_custkey"]: r["c_acctbal"] for r in
            upserts.current_customers(spark, f"{scratch}/log").collect()}
     assert got == {"1": 5.0, "2": 2.0}
+
+
+def test_hourly_merge_ignores_an_unfinished_version(spark, scratch):
+    rows = log_rows()
+    df = spark.createDataFrame(rows, SCHEMA)
+    table = HourlyTable(spark, f"{scratch}/hourly")
+    table.merge(df.where("line_no <= 2"))
+    # A merge that died after recording its lines but before writing its table.
+    unfinished = table.versions.folder(table.versions.next_number())
+    df.where("line_no > 2").select("log_file", "line_no", F.lit("2013091807").alias("hour")) \
+        .write.parquet(f"{unfinished}/lines")
+    assert {r[0]: r[1] for r in table.current().collect()} == {"2013091806": 2}
+    table.merge(df)
+    assert {r[0]: r[1] for r in table.current().collect()} == {"2013091806": 2, "2013091807": 3}
