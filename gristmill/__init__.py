@@ -6,6 +6,13 @@ Catalyst can prune columns, push filters to the scan and keep the work inside wh
 code generation.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside tasks travel with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
