@@ -28,7 +28,7 @@ from gristmill.llm.textarrays import blocks
 from gristmill.sources.tables import table_path
 
 #: Distinct pieces a task remembers; a fuller table is emptied and starts again.
-TABLE_SIZE = 1_000_000
+TABLE_SIZE = 250_000
 
 #: Any white space before a space: runs that a vocabulary may join into one token.
 WIDE_SPACE = (r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}"
@@ -100,6 +100,16 @@ def encode_block(texts: pa.Array, table: PieceTable) -> list[bytes]:
     return [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
 
 
+def open_table(tokenizer_json: str) -> PieceTable:
+    """An empty piece table for a vocabulary that neither cuts nor pads texts."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return PieceTable(tokenizer)
+
+
 def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
     """Each text as packed token ids: columns (id, ids). ``tokenizer_json`` is the vocabulary's
@@ -107,12 +117,7 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        table = PieceTable(tokenizer)
+        table = open_table(shared.value)
         for block in blocks(batches):
             yield pa.record_batch([block.column("id"),
                                    pa.array(encode_block(block.column("text"), table), pa.binary())],
@@ -140,6 +145,16 @@ def pieces_of(tokenizer_json: str) -> tuple[bytes, np.ndarray]:
     return b"".join(pieces), np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
 
 
+def decode_block(packed: list[bytes | None], data: np.ndarray, ends: np.ndarray) -> list[str]:
+    """The text of each row of packed ids, from the pieces' bytes and ends."""
+    texts = []
+    for row in packed:
+        ids = np.frombuffer(row or b"", dtype="<u4")
+        spans = gather(data, ends[ids], ends[ids + 1] - ends[ids])
+        texts.append(spans.tobytes().decode("utf-8", "replace"))
+    return texts
+
+
 def decode(encoded: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
            ids_col: str = "ids") -> DataFrame:
     """The text of packed token ids: columns (id, text). Ids look up the vocabulary's piece
@@ -150,11 +165,7 @@ def decode(encoded: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
         data, ends = shared.value
         data = np.frombuffer(data, dtype=np.uint8)
         for block in blocks(batches, "ids"):
-            texts = []
-            for packed in block.column("ids"):
-                ids = np.frombuffer(packed.as_py() or b"", dtype="<u4")
-                spans = gather(data, ends[ids], ends[ids + 1] - ends[ids])
-                texts.append(spans.tobytes().decode("utf-8", "replace"))
+            texts = decode_block(block.column("ids").to_pylist(), data, ends)
             yield pa.record_batch([block.column("id"), pa.array(texts, pa.string())],
                                   names=["id", "text"])
 
@@ -167,9 +178,20 @@ def round_trip(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """Encode and decode each text in one pass: columns (id, ids, text), text being the
     decoded one."""
-    ids = encode(docs, tokenizer_json, id_col, text_col)
-    both = ids.select(F.struct(id_col, "ids").alias("encoded"), "ids")
-    return decode(both, tokenizer_json, "encoded").select("encoded.*", "text")
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, pieces_of(tokenizer_json)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        content, (data, ends) = shared.value
+        table, data = open_table(content), np.frombuffer(data, dtype=np.uint8)
+        for block in blocks(batches):
+            ids = encode_block(block.column("text"), table)
+            yield pa.record_batch([block.column("id"), pa.array(ids, pa.binary()),
+                                   pa.array(decode_block(ids, data, ends), pa.string())],
+                                  names=["id", "ids", "text"])
+
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = source.schema["id"].dataType.simpleString()
+    return source.mapInArrow(run, f"id {kind}, ids binary, text string").withColumnRenamed("id", id_col)
 
 
 def vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
