@@ -21,12 +21,12 @@ whole; columns other than the id and the text are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +39,10 @@ ANCHOR = 24
 SHARD_BYTES = 8 << 20
 #: Shards that hold an anchor beyond which its passages are spread over tasks string by string.
 HOT_SHARDS = 256
+#: Content shards for each document shard.
+PARTS = 8
+#: Bits of an anchor's hash that count. Anchors that agree by chance cost work, not results.
+ANCHOR_BITS = np.uint64(2**64 - 2**16)
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -87,7 +91,7 @@ def passages(data: np.ndarray, offsets: np.ndarray) -> Passages:
     # A run ends where the next begins or where its text has no further string.
     rows = np.searchsorted(offsets, starts, "right") - 1
     stops = np.minimum(np.append(starts[1:], n), offsets[rows + 1] - LENGTH + 1)
-    return Passages(starts, stops - starts, smallest[starts])
+    return Passages(starts, stops - starts, smallest[starts] & ANCHOR_BITS)
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -192,23 +196,22 @@ class Shard:
     def __init__(self, table: pa.Table):
         table = table.sort_by([("id", "ascending"), ("text", "ascending")]).combine_chunks()
         self.ids = table.column("id")
-        self.keys = pc.fill_null(self.ids, NO_ID).to_numpy()
-        parts, sizes = [], [np.zeros(1, dtype=np.int64)]
-        found: list[Passages] = []
-        base = 0
-        for block in blocks(table.to_batches()):
+        self.texts = table.select(["text"]).to_batches()
+        parts = [utf8_bytes(batch.column("text")) for batch in self.texts]
+        self.data = np.concatenate([np.zeros(0, dtype=np.uint8), *(data for data, _ in parts)])
+        self.offsets = np.cumsum(np.concatenate([[0], *(np.diff(offsets) for _, offsets in parts)]))
+
+    def search(self) -> None:
+        """Find the passages of all texts, and the document each belongs to."""
+        found, base = [], 0
+        for block in blocks(self.texts):
             data, offsets = utf8_bytes(block.column("text"))
             own = passages(data, offsets)
             found.append(own._replace(starts=own.starts + base))
-            parts.append(data)
-            sizes.append(np.diff(offsets))
             base += len(data)
-        self.data = np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint8)
-        self.offsets = np.cumsum(np.concatenate(sizes))
-        self.found = Passages(*map(np.concatenate, zip(*found))) if found else passages(
-            self.data, self.offsets)
-        self.docs = self.keys[np.searchsorted(self.offsets, self.found.starts, "right") - 1] \
-            if len(self.found.starts) else np.zeros(0, dtype=np.int64)
+        self.found = Passages(*map(np.concatenate, zip(*found)))
+        keys = pc.fill_null(self.ids, NO_ID).to_numpy()
+        self.docs = keys[np.searchsorted(self.offsets, self.found.starts, "right") - 1]
 
     def pick(self, chosen: np.ndarray) -> Passages:
         return Passages(*(x[chosen] for x in self.found))
@@ -236,11 +239,15 @@ class Shard:
 
 
 def _packed(values: np.ndarray, kind: str) -> bytes:
-    return np.ascontiguousarray(values, dtype=kind).tobytes()
+    """An array of numbers, compressed byte plane by byte plane."""
+    planes = np.ascontiguousarray(values, dtype=kind).view(np.uint8).reshape(len(values), -1).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def _unpacked(column: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
-    return [np.frombuffer(x, dtype=kind) for x in column.to_pylist()]
+    width = np.dtype(kind).itemsize
+    planes = (np.frombuffer(zstandard.decompress(x), dtype=np.uint8) for x in column.to_pylist())
+    return [np.ascontiguousarray(x.reshape(width, -1).T).view(kind).ravel() for x in planes]
 
 
 def _spread(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -265,7 +272,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sharded = source.withColumn("shard", key).repartition(shards, "shard")
 
     def anchors(key: tuple, table: pa.Table) -> pa.Table:
-        hashes = np.unique(Shard(table).found.anchors)
+        own = Shard(table)
+        own.search()
+        hashes = np.unique(own.found.anchors)
         order, parts, cuts = _spread(hashes, shards)
         return pa.table({"part": pa.array(parts, pa.int32()),
                          "shard": pa.array([key[0].as_py()] * len(parts), pa.int32()),
@@ -297,10 +306,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if not table.num_rows:
             return pa.table({k: pa.array([], v) for k, v in kinds.items()})
         own = Shard(table)
+        own.search()
         known = np.concatenate([np.zeros(0, "<u8"), *_unpacked(shared.column("hashes"), "<u8")])
         hot = np.concatenate([np.zeros(0, "?"), *_unpacked(shared.column("hot"), "?")])
         chosen = np.flatnonzero(own.repeated() | np.isin(own.found.anchors, known))
-        chosen = chosen[~own.later_copies(chosen)]
+        copies = own.later_copies(chosen)
+        done = own.pick(chosen[copies])
+        chosen = chosen[~copies]
         found, owners = own.pick(chosen), own.docs[chosen]
         is_hot = np.isin(found.anchors, known[hot])
         if is_hot.any():
@@ -313,23 +325,29 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             keys = np.repeat(found.anchors, times)
             keys[each] = line_hashes(own.data, starts[each], starts[each] + LENGTH)
             found, owners = Passages(starts, strings, keys), np.repeat(owners, times)
-        order, parts, cuts = _spread(found.anchors, 2 * shards)
-        rows = []
+        order, parts, cuts = _spread(found.anchors, PARTS * shards)
+        shard = table.column("shard")[0].as_py()
+        # What this shard can settle alone passes through, in a part of its own.
+        rows = [(-1 - shard, shard, _packed(done.starts, "<i8"),
+                 _packed(done.starts + done.strings + LENGTH - 1, "<i8"), b"", b"")]
         for p in parts:
             at = order[cuts[p]:cuts[p + 1]]
             mine = Passages(*(x[at] for x in found))
-            rows.append((p, table.column("shard")[0].as_py(), _packed(mine.starts, "<i8"),
+            rows.append((p, shard, _packed(mine.starts, "<i8"),
                          _packed(owners[at], "<i8"), _packed(mine.strings, "<i4"),
-                         _bytes_of(own.data, mine).buffers()[2].to_pybytes()))
+                         zstandard.compress(_bytes_of(own.data, mine).buffers()[2], 1)))
         columns = list(zip(*rows)) or [[]] * len(kinds)
         return pa.table({k: pa.array(c, v) for (k, v), c in zip(kinds.items(), columns)})
 
     def settle(table: pa.Table) -> pa.Table:
+        if table.column("part")[0].as_py() < 0:
+            return table.select(["shard", "starts", "docs"]).rename_columns(["shard", "low", "high"])
         starts, owners = (_unpacked(table.column(c), "<i8") for c in ("starts", "docs"))
         counts = [len(x) for x in starts]
         starts, owners = np.concatenate(starts), np.concatenate(owners)
         strings = np.concatenate(_unpacked(table.column("strings"), "<i4")).astype(np.int64)
-        data = np.frombuffer(b"".join(table.column("data").to_pylist()), dtype=np.uint8)
+        data = np.frombuffer(b"".join(
+            map(zstandard.decompress, table.column("data").to_pylist())), dtype=np.uint8)
         sizes = strings + LENGTH - 1
         begins = np.cumsum(sizes) - sizes
         same = pc.dictionary_encode(_bytes_of(data, Passages(begins, strings, strings)))
@@ -367,11 +385,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if not table.num_rows:
             return pa.table([pa.array([], k) for k in kinds], names=names)
         own = Shard(table)
-        local = np.flatnonzero(own.repeated())
-        copies = own.pick(local[own.later_copies(local)])
-        low = np.concatenate([copies.starts, *_unpacked(spans.column("low"), "<i8")])
-        high = np.concatenate([copies.starts + copies.strings + LENGTH - 1,
-                               *_unpacked(spans.column("high"), "<i8")])
+        low, high = (np.concatenate([np.zeros(0, "<i8"), *_unpacked(spans.column(c), "<i8")])
+                     for c in ("low", "high"))
         depth = np.bincount(low, minlength=len(own.data) + 1) - np.bincount(high, minlength=len(own.data) + 1)
         gone = np.cumsum(depth)[:len(own.data)] > 0
         begins = gone.copy()
