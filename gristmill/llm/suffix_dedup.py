@@ -141,7 +141,8 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int, lanes: int
     n = len(order)
     before = np.full(n, -1, dtype=np.int64)
     before[order[1:]] = order[:-1]
-    padded = np.concatenate([data, np.zeros(limit + 9, dtype=np.uint8)])
+    padded = np.concatenate([data, np.zeros(limit + 16, dtype=np.uint8)])
+    word = np.ndarray((n + limit + 8,), dtype="<u8", buffer=padded.data, strides=(1,))
     shared = np.zeros(n, dtype=np.int64)
     step = -(-n // lanes)
     at = np.arange(0, n, step)
@@ -153,11 +154,15 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int, lanes: int
         known = np.where(other < 0, 0, np.maximum(known - 1, 0))
         open_ = np.flatnonzero(other >= 0)
         while len(open_):
+            # Eight bytes at a time; the lowest set bit tells the first that differs.
             k = known[open_]
             a, b = at[open_] + k, other[open_] + k
-            more = (k < limit) & (a < n) & (b < n) & (padded[a] == padded[b])
-            open_ = open_[more]
-            known[open_] += 1
+            unlike = word[a] ^ word[b]
+            lowest = unlike & (~unlike + np.uint64(1))
+            same = np.where(unlike == 0, 8, np.bitwise_count(lowest - np.uint64(1)) >> 3)
+            same = np.minimum(same, np.minimum(n - np.maximum(a, b), limit - k))
+            known[open_] = k + same
+            open_ = open_[(same == 8) & (k + 8 < limit)]
         shared[at] = known
         at = at + 1
     return shared
@@ -240,7 +245,8 @@ class Shard:
 
 def _packed(values: np.ndarray, kind: str) -> bytes:
     """An array of numbers, compressed byte plane by byte plane."""
-    planes = np.ascontiguousarray(values, dtype=kind).view(np.uint8).reshape(len(values), -1).T
+    planes = np.ascontiguousarray(values, dtype=kind).view(np.uint8)
+    planes = planes.reshape(len(values), np.dtype(kind).itemsize).T
     return zstandard.compress(planes.tobytes(), 1)
 
 
@@ -302,7 +308,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def send(table: pa.Table, shared: pa.Table) -> pa.Table:
         kinds = {"part": pa.int32(), "shard": pa.int32(), "starts": pa.binary(), "docs": pa.binary(),
-                 "strings": pa.binary(), "data": pa.binary()}
+                 "strings": pa.binary(), "anchors": pa.binary(), "data": pa.binary()}
         if not table.num_rows:
             return pa.table({k: pa.array([], v) for k, v in kinds.items()})
         own = Shard(table)
@@ -329,12 +335,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         shard = table.column("shard")[0].as_py()
         # What this shard can settle alone passes through, in a part of its own.
         rows = [(-1 - shard, shard, _packed(done.starts, "<i8"),
-                 _packed(done.starts + done.strings + LENGTH - 1, "<i8"), b"", b"")]
+                 _packed(done.starts + done.strings + LENGTH - 1, "<i8"), b"", b"", b"")]
         for p in parts:
             at = order[cuts[p]:cuts[p + 1]]
             mine = Passages(*(x[at] for x in found))
             rows.append((p, shard, _packed(mine.starts, "<i8"),
                          _packed(owners[at], "<i8"), _packed(mine.strings, "<i4"),
+                         _packed(mine.anchors, "<u8"),
                          zstandard.compress(_bytes_of(own.data, mine).buffers()[2], 1)))
         columns = list(zip(*rows)) or [[]] * len(kinds)
         return pa.table({k: pa.array(c, v) for (k, v), c in zip(kinds.items(), columns)})
@@ -356,11 +363,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         np.minimum.at(first, codes, owners)
         example = np.empty(distinct, dtype=np.int64)
         example[codes[::-1]] = np.arange(len(codes))[::-1]
-        # Each different passage enters the suffix array once, for its smallest document.
+        # Each different passage counts once, for its smallest document. Equal strings have equal
+        # anchors, so only anchors with several passages need the suffix array.
         kept = strings[example]
-        _, ends, flat = same.dictionary.buffers()
-        ends = np.frombuffer(ends, dtype=np.int64)[:distinct + 1]
-        least = first_holders(np.frombuffer(flat, dtype=np.uint8)[:ends[-1]], ends[:-1], kept, first)
+        anchors = np.concatenate(_unpacked(table.column("anchors"), "<u8"))[example]
+        kinds, group = np.unique(anchors, return_inverse=True)
+        mixed = np.flatnonzero(np.bincount(group, minlength=len(kinds))[group] > 1)
+        least = np.repeat(first, kept)
+        if len(mixed):
+            several = Passages(begins[example[mixed]], kept[mixed], anchors[mixed])
+            _, ends, flat = _bytes_of(data, several).buffers()
+            found = first_holders(np.frombuffer(flat, dtype=np.uint8),
+                                  np.frombuffer(ends, dtype=np.int64)[:-1], several.strings, first[mixed])
+            least[np.repeat(np.isin(np.arange(distinct), mixed), kept)] = found
         base = np.cumsum(kept) - kept
         string = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
         gone = least[np.repeat(base[codes], strings) + string] < np.repeat(owners, strings)
@@ -405,7 +420,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = (grouped.applyInArrow(anchors, "part int, shard int, hashes binary")
               .groupBy("part").applyInArrow(merge, "shard int, hashes binary, hot binary"))
     sent = grouped.cogroup(shared.repartition(shards, "shard").groupBy("shard")).applyInArrow(
-        send, "part int, shard int, starts binary, docs binary, strings binary, data binary")
+        send, "part int, shard int, starts binary, docs binary, strings binary, anchors binary, data binary")
     spans = sent.groupBy("part").applyInArrow(settle, "shard int, low binary, high binary")
     return grouped.cogroup(spans.repartition(shards, "shard").groupBy("shard")).applyInArrow(
         cut_out, "id long, n_bytes long, n_removed long, n_spans long, kept binary"
