@@ -28,7 +28,7 @@ from gristmill.llm.textarrays import blocks
 from gristmill.sources.tables import table_path
 
 #: Distinct pieces a task remembers; a fuller table is emptied and starts again.
-TABLE_SIZE = 250_000
+TABLE_SIZE = 600_000
 
 #: Any white space before a space: runs that a vocabulary may join into one token.
 WIDE_SPACE = (r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}"

@@ -49,17 +49,21 @@ def _by_rule(rules: list[tuple[str, str, str]], value) -> Column:
     return found
 
 
-def _grams(text: Column) -> Column:
-    """Codes of all runs of three characters; two blanks come before the first."""
+def _codes(text: Column) -> Column:
+    """The characters of a text as numbers below ``SYMBOLS``, after two blanks."""
     plain = F.regexp_replace(F.translate(text, UPPER + "123456789", LOWER + "0" * 9),
                              r"[^a-z0/.\-]", "~")
     # a-z become codes 1 to 26, then the digit, slash, dot, hyphen and any other character.
     codes = F.transform(F.split(F.translate(plain, LOWER + "0/.-~", UPPER + "[\\]^_"), ""),
                         lambda c: F.ascii(c) - 64)
-    padded = F.concat(F.array(F.lit(0), F.lit(0)), F.filter(codes, lambda c: c > 0))
-    at = lambda i: F.get(padded, i)
-    return F.when(F.size(padded) > 2, F.transform(
-        F.sequence(F.lit(2), F.size(padded) - 1),
+    return F.concat(F.array(F.lit(0), F.lit(0)), F.filter(codes, lambda c: c > 0))
+
+
+def _grams(codes: str) -> Column:
+    """Numbers for all runs of three characters; ``codes`` names a column, computed once."""
+    at = lambda i: F.get(F.col(codes), i)
+    return F.when(F.size(codes) > 2, F.transform(
+        F.sequence(F.lit(2), F.size(codes) - 1),
         lambda i: at(i - 2) * SYMBOLS ** 2 + at(i - 1) * SYMBOLS + at(i))).otherwise(
         F.array().cast("array<int>"))
 
@@ -102,7 +106,8 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, id_col: s
     parts = (pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
              .withColumn("rule", _by_rule(rules, lambda v, h, p: F.lit(h + p)))
              .withColumn("listed", _by_rule(rules, lambda v, h, p: F.lit(v)))
-             .withColumn("grams", _grams(F.concat("host", "path"))))
+             .withColumn("codes", _codes(F.concat("host", "path")))
+             .withColumn("grams", _grams("codes")).drop("codes"))
     known = parts.where(F.col("listed").isNotNull())
     counts = (known.select((F.col("listed") == "allow").alias("accepted"),
                            F.explode("grams").alias("gram"))
