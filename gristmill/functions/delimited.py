@@ -8,10 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: A decimal number, optionally signed, optionally with an exponent: -20.25, 1.5e3, .5
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 #: A signed decimal integer; whether it fits in 32 bits is checked by the cast.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def split_fields(line: Column, sep: str = "|") -> Column:
@@ -20,7 +20,7 @@ def split_fields(line: Column, sep: str = "|") -> Column:
     Empty fields after the last non-empty one are dropped, so ``a|b||`` has two fields.
     """
     esc = re.escape(sep)
-    trimmed = F.regexp_replace(line, f"(?:{esc})+$", "")
+    trimmed = F.regexp_replace(line, rf"(?:{esc})+\z", "")
     return F.split(trimmed, esc, -1)
 
 

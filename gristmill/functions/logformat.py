@@ -31,13 +31,13 @@ _STRICT_TS = rf"[0-9]{{2}}/(?:{MONTHS})/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{
 #: The whole line. Text after the agent's closing quote is ignored.
 LINE_PATTERN = (
     r"^([^ ]+) ([^ ]+) ([^ ]+) \[(" + _STRICT_TS + r")\] " + _QUOTED
-    + r" ([0-9]{1,9}) ([0-9]{1,18}|-) " + _QUOTED + " " + _QUOTED
+    + r" ([0-9]+) ([0-9]+|-) " + _QUOTED + " " + _QUOTED
 )
 
 #: The same layout with any bracketed text as the timestamp; tells a bad date from a bad line.
 LOOSE_LINE_PATTERN = (
     r"^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] " + _QUOTED
-    + r" ([0-9]{1,9}) ([0-9]{1,18}|-) " + _QUOTED + " " + _QUOTED
+    + r" ([0-9]+) ([0-9]+|-) " + _QUOTED + " " + _QUOTED
 )
 
 #: A parsed request: VERB target, optionally followed by HTTP/version.
@@ -56,11 +56,12 @@ def _group(line: Column, name: str) -> Column:
 
 
 def log_groups(line: Column) -> Column:
-    """The nine groups of a line as an array, from one match; empty strings when the line
+    """The nine groups of a line as an array; empty strings when the line
     does not match.
 
     ``regexp_replace`` rewrites a matching line into its groups joined by NUL and ``split``
-    cuts them apart, so a row costs one match for all fields instead of one per field. A line
+    cuts them apart, so a row costs two matches, one to test it and one to rewrite it, instead of
+    one for each field. A line
     that itself holds a NUL takes ``regexp_extract`` per group instead. Project this as its
     own column so that it is evaluated once per row.
     """
@@ -71,7 +72,7 @@ def log_groups(line: Column) -> Column:
 
 def request_groups(request_text: Column) -> Column:
     """(verb, target, version) of a parsed request as an array, or null when the request is
-    not ``VERB target [HTTP/version]``; one match, projected as its own column."""
+    not ``VERB target [HTTP/version]``; projected as its own column."""
     parts = F.split(F.regexp_replace(request_text, REQUEST_PATTERN, "$1\u0000$2\u0000$3"),
                     _SEP, -1)
     extracted = F.array(*[F.regexp_extract(request_text, REQUEST_PATTERN, i) for i in (1, 2, 3)])
@@ -94,8 +95,8 @@ def fields_from_groups(g: Column, r: Column) -> dict[str, Column]:
         "request": r[1],
         "http_version": F.nullif(r[2], F.lit("")),
         "raw_request": F.when(r.isNull(), at("request_text")),
-        "status": at("status").cast("int"),
-        "bytes": F.when(bytes_text != "-", bytes_text.cast("bigint")),
+        "status": at("status").try_cast("int"),
+        "bytes": F.when(bytes_text != "-", bytes_text.try_cast("bigint")),
         "referrer": at("referrer"),
         "agent": at("agent"),
     }
@@ -124,10 +125,10 @@ def direct_fields(line: Column, columns: list[str]) -> dict[str, Column]:
         elif c == "raw_request":
             out[c] = F.when(~parsed, text)
         elif c == "status":
-            out[c] = group("status").cast("int")
+            out[c] = group("status").try_cast("int")
         elif c == "bytes":
             b = group("bytes")
-            out[c] = F.when(b != "-", b.cast("bigint"))
+            out[c] = F.when(b != "-", b.try_cast("bigint"))
         elif c != "ts":
             out[c] = group(COLUMN_GROUPS[c])
     return out

@@ -15,15 +15,20 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gristmill.operators.neighbours import BROADCAST_TRAIN_LIMIT
+from gristmill.operators.neighbours import nearest_neighbours
+from gristmill.sinks.reports import stage_shared
 
+#: Training points for which a cell is one standard deviation wide.
+POINTS_PER_SPREAD = 4000
 
-def default_cell_width(train: DataFrame, dims: int, fraction: float = 1.0) -> float:
-    """A cell width of ``fraction`` of the mean per-feature standard deviation."""
-    stats = train.select(*[F.stddev_pop(F.col("features")[i]).alias(f"s{i}")
-                           for i in range(dims)]).first()
-    spread = sum((v or 0.0) for v in stats) / dims
-    return max(spread * fraction, 1e-9)
+
+def default_cell_width(train: DataFrame, dims: int) -> float:
+    """The mean standard deviation of the features, made finer as the points grow in number, so
+    that a cell holds about as many points at every size."""
+    stats = train.agg(F.count(F.lit(1)).alias("n"), *[F.stddev_pop(F.col("features")[i]).alias(f"s{i}")
+                                                      for i in range(dims)]).first()
+    spread = sum((v or 0.0) for v in stats[1:]) / dims
+    return max(spread * min(1.0, (POINTS_PER_SPREAD / max(1, stats[0])) ** (1 / dims)), 1e-9)
 
 
 def _cell(features, width: float, dims: int):
@@ -32,7 +37,11 @@ def _cell(features, width: float, dims: int):
 
 def grid_nearest_neighbours(queries: DataFrame, train: DataFrame, k: int = 3,
                             cell: float | None = None, dims: int = 4) -> DataFrame:
-    """(query_id, rank, train_id, label, dist2) for up to k probed neighbours per query."""
+    """(query_id, rank, train_id, label, dist2) for k neighbours per query.
+
+    A query looks into its cell and those next to it. The few queries that find fewer than k
+    points there are searched exactly.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
     width = cell or default_cell_width(train, dims)
@@ -44,9 +53,7 @@ def grid_nearest_neighbours(queries: DataFrame, train: DataFrame, k: int = 3,
     probes = queries.select(F.col("point_id").alias("query_id"), F.col("features").alias("q"),
                             F.explode(F.transform(offsets, lambda off: F.zip_with(
                                 home, off, lambda a, b: a + b))).alias("_cell"))
-    small = train.limit(BROADCAST_TRAIN_LIMIT + 1).count() <= BROADCAST_TRAIN_LIMIT
-    right = F.broadcast(cells) if small else cells
-    pairs = probes.join(right, "_cell")
+    pairs = probes.join(cells, "_cell")
     dist2 = F.lit(0.0)
     for i in range(dims):
         d = F.col("q")[i] - F.col("t")[i]
@@ -54,5 +61,9 @@ def grid_nearest_neighbours(queries: DataFrame, train: DataFrame, k: int = 3,
     scored = pairs.select("query_id", "train_id", "label", dist2.alias("dist2"))
     w = Window.partitionBy("query_id").orderBy("dist2", "train_id")
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "train_id",
-                         "label", "dist2")
+    found = stage_shared(ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "train_id",
+                                       "label", "dist2"), "probed-neighbours")
+    full = found.where(F.col("rank") == k).select("query_id")
+    lacking = queries.join(full, F.col("point_id") == F.col("query_id"), "left_anti")
+    return (found.join(full, "query_id", "left_semi").select(found.columns)
+            .unionByName(nearest_neighbours(lacking, train, k)))

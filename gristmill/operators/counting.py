@@ -53,10 +53,11 @@ def count_distinct_by(df: DataFrame, key: ColumnLike, value: ColumnLike, name: s
 def decimal_sum(value: ColumnLike, scale: int = 2, precision: int = 38) -> Column:
     """Exact sum at a fixed number of decimal places, given back as a double.
 
-    Each value is rounded half up to ``scale`` places first, so the result does not depend
-    on the order in which partitions are combined.
+    Values with more places are rounded half up to ``scale`` first, so the result does not
+    depend on the order in which partitions are combined. Values too large for the precision
+    are left out.
     """
-    return F.sum(_col(value).cast(f"decimal({precision},{scale})")).cast("double")
+    return F.sum(_col(value).try_cast(f"decimal({precision},{scale})")).cast("double")
 
 
 def sum_by(df: DataFrame, key: ColumnLike, value: ColumnLike, scale: int | None = None,

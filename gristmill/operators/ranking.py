@@ -18,8 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Largest number of rows this module broadcasts after counting them.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -81,27 +79,14 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str | C
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def count_rows_bounded(df: DataFrame, limit: int) -> int | None:
-    """The row count of ``df`` if it is at most ``limit``, else None; reads at most limit+1 rows."""
-    n = df.limit(limit + 1).count()
-    return n if n <= limit else None
-
-
-def _join_to_maxima(rows: DataFrame, maxima: DataFrame, group: Sequence[str],
-                    value: str) -> DataFrame:
-    cond = [rows[g].eqNullSafe(maxima[f"_g{i}"]) for i, g in enumerate(group)]
-    cond.append(rows[value] == maxima["_max"])
-    small = count_rows_bounded(maxima, BROADCAST_ROW_LIMIT) is not None
-    right = F.broadcast(maxima) if small else maxima
-    return rows.join(right, cond, "left_semi")
-
-
-def _maxima(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def _rows_at_maximum(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    from gristmill.sinks.reports import stage_shared
+    # Staged once, so that finding the maxima and joining to them computes the rows once.
+    rows = stage_shared(rows, "rows-to-rank")
     maxima = rows.groupBy(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)]).agg(
         F.max(value).alias("_max"))
-    from gristmill.session import materialize
-    # Checkpointed so that counting the maxima and joining to them scan the table once.
-    return materialize(maxima)
+    cond = [rows[g].eqNullSafe(maxima[f"_g{i}"]) for i, g in enumerate(group)]
+    return rows.join(maxima, [*cond, rows[value] == maxima["_max"]], "left_semi")
 
 
 def max_rows_per_group(df: DataFrame, group: str | Sequence[str], value: str) -> DataFrame:
@@ -111,18 +96,19 @@ def max_rows_per_group(df: DataFrame, group: str | Sequence[str], value: str) ->
     """
     group = [group] if isinstance(group, str) else list(group)
     rows = df.where(F.col(value).isNotNull())
-    return _join_to_maxima(rows, _maxima(rows, group, value), group, value)
+    return _rows_at_maximum(rows, group, value)
 
 
 def top_rank_per_group(df: DataFrame, group: str | Sequence[str], value: str,
-                       salt_buckets: int = 64) -> DataFrame:
+                       salt_buckets: int | None = None) -> DataFrame:
     """Every row ranked first by ``value`` descending within its group, ties kept.
 
     Ranking runs in two steps: ``rank()`` inside (group, salt) sub-groups, where the salt is
     a hash of the whole row, keeps each sub-group's leaders; a row is first in its group when
     it leads its sub-group and equals the best leader. The result equals
-    :func:`max_rows_per_group`.
+    :func:`max_rows_per_group`. There are as many salts as shuffle partitions by default.
     """
+    salt_buckets = salt_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     group = [group] if isinstance(group, str) else list(group)
     rows = df.where(F.col(value).isNotNull())
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
@@ -131,4 +117,4 @@ def top_rank_per_group(df: DataFrame, group: str | Sequence[str], value: str,
                .withColumn("_rank", F.rank().over(local))
                .where(F.col("_rank") == 1)
                .drop("_salt", "_rank"))
-    return _join_to_maxima(leaders, _maxima(leaders, group, value), group, value)
+    return _rows_at_maximum(leaders, group, value)

@@ -52,10 +52,10 @@ def document_count(docs: DataFrame) -> DataFrame:
 
 
 def document_lengths(docs: DataFrame) -> DataFrame:
-    """Tokens and distinct terms per document, computed inside each row without a shuffle."""
-    tokens = token_array(F.col("body"))
-    return docs.select("doc", F.size(tokens).cast("bigint").alias("tokens"),
-                       F.size(F.array_distinct(tokens)).cast("bigint").alias("distinct_terms"))
+    """Tokens and distinct terms per document; files of one name are one document."""
+    terms = docs.select("doc", F.explode_outer(token_array(F.col("body"))).alias("term"))
+    counts = terms.groupBy("doc", "term").agg(F.count("term").alias("n"))
+    return counts.groupBy("doc").agg(F.sum("n").alias("tokens"), F.count("term").alias("distinct_terms"))
 
 
 def term_frequencies(tokens: DataFrame) -> DataFrame:
@@ -68,7 +68,8 @@ def half_up_hundredths(total: Column, count: Column) -> Column:
 
     Integer arithmetic, so no binary fraction can round the wrong way.
     """
-    return F.floor((F.lit(200) * total + count) / (F.lit(2) * count)).cast("bigint")
+    scaled = F.lit(200) * total + count
+    return F.call_function("div", scaled, F.lit(2) * count).cast("bigint")
 
 
 def inverted_index(tf: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from gristmill.functions import logformat
 from gristmill.operators.counting import count_by, count_distinct_by, distinct_pairs
 from gristmill.operators.ranking import max_rows_per_group, top_n
 from gristmill.operators.validation import enforce
+from gristmill.sinks.reports import stage_shared
 
 KEYS = ["log_file", "line_no"]
 
@@ -232,7 +233,8 @@ def crawler_traffic(logs: DataFrame) -> DataFrame:
                         "client_ip")
     per_agent = keyed.groupBy("agent").agg(F.count(F.lit(1)).alias("hits"),
                                            F.count_distinct("client_ip").alias("clients"))
-    # The total of all lines, non-crawlers included, as one row; the shuffle above is reused.
+    # Staged, so that the total, non-crawlers included, does not parse the lines again.
+    per_agent = stage_shared(per_agent, "agent-hits")
     total = per_agent.agg(F.sum("hits").alias("_all"))
     return (per_agent.where(F.col("agent").isNotNull())
             .crossJoin(F.broadcast(total))
@@ -258,7 +260,7 @@ def agent_os_counts(logs: DataFrame) -> DataFrame:
 def page_hits(logs: DataFrame) -> DataFrame:
     """Requests and distinct clients per page path, static assets left out."""
     path = F.substring_index(F.col("request"), "?", 1)
-    static = ascii_lower(path).rlike(r"\.(" + "|".join(STATIC_SUFFIXES) + r")$")
+    static = ascii_lower(path).rlike(r"\.(" + "|".join(STATIC_SUFFIXES) + r")\z")
     pages = logs.where(F.col("request").isNotNull()).select(path.alias("path"), "client_ip")
     return pages.where(~static).groupBy("path").agg(
         F.count(F.lit(1)).alias("hits"), F.count_distinct("client_ip").alias("clients"))

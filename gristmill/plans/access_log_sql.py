@@ -10,10 +10,10 @@ _QUOTED = r'"((?:[^"\\]|\\"|\\)*)"'
 LINE_PATTERN_RE2 = (
     r"^([^ ]+) ([^ ]+) ([^ ]+) \[([0-9]{2}/(?:" + _MONTHS
     + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "
-    + _QUOTED + r" ([0-9]{1,9}) ([0-9]{1,18}|-) " + _QUOTED + " " + _QUOTED)
+    + _QUOTED + r" ([0-9]+) ([0-9]+|-) " + _QUOTED + " " + _QUOTED)
 LOOSE_PATTERN_RE2 = (
     r"^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "
-    + _QUOTED + r" ([0-9]{1,9}) ([0-9]{1,18}|-) " + _QUOTED + " " + _QUOTED)
+    + _QUOTED + r" ([0-9]+) ([0-9]+|-) " + _QUOTED + " " + _QUOTED)
 REQUEST_PATTERN_RE2 = r"^([A-Za-z]+) ([^ ]+)(?: HTTP/([^ ]+))?$"
 
 #: Valid lines, each (log_file, line_no) once, typed; hour_utc, day_utc and hour_local

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gristmill.operators import sketches, weblogs
 from gristmill.operators.ranking import rank_rows
 from gristmill.session import work_path
-from gristmill.sinks.reports import tab_line, write_key_count, write_lines, write_parquet
+from gristmill.sinks.reports import stage, tab_line, write_key_count, write_lines, write_parquet
 from gristmill.sources.tables import read_named, read_table
 from gristmill.sources.text import read_report
 
@@ -126,24 +126,34 @@ def access_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/parsed")
 
 
+def _written(spark: SparkSession, root: str, report: str, tz: str = "UTC") -> DataFrame:
+    """A traffic report, written as text lines and returned as a table; computed once."""
+    out = work_path(spark, report)
+    key, build = REPORTS[report]
+    logs = valid_logs(spark, root, REPORT_COLUMNS[report])
+    result = stage(build(logs, tz) if report == "hourly_hits" else build(logs), f"{out}/table")
+    write_key_count(result, f"{out}/text", key)
+    return result
+
+
 def resource_hits_report(spark: SparkSession, root: str) -> DataFrame:
     """Requests per resource target (request, count)."""
-    return weblogs.resource_hits(valid_logs(spark, root, ["request"]))
+    return _written(spark, root, "resource_hits")
 
 
 def unique_clients_report(spark: SparkSession, root: str) -> DataFrame:
     """Distinct clients per resource target (request, count)."""
-    return weblogs.unique_clients(valid_logs(spark, root, ["request", "client_ip"]))
+    return _written(spark, root, "unique_clients")
 
 
 def hourly_hits_report(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
     """Requests per hour in ``tz`` (hour, count)."""
-    return weblogs.hourly_hits(valid_logs(spark, root, ["ts"]), tz)
+    return _written(spark, root, "hourly_hits", tz)
 
 
 def agent_hits_report(spark: SparkSession, root: str) -> DataFrame:
     """Requests per user agent (agent, count)."""
-    return weblogs.agent_hits(valid_logs(spark, root, ["agent"]))
+    return _written(spark, root, "agent_hits")
 
 
 def _ranked(spark: SparkSession, root: str, report: str, key: str) -> DataFrame:

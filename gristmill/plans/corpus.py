@@ -100,7 +100,7 @@ def term_idf(spark: SparkSession, root: str) -> DataFrame:
     return text.inverse_document_frequency(tf, text.document_count(docs))
 
 
-def tfidf_scores(spark: SparkSession, root: str) -> DataFrame:
+def _tfidf(spark: SparkSession, root: str) -> DataFrame:
     """TF-IDF per (doc, term). The (term, doc, tf) table feeds both sides of the join, so it
     is staged once instead of tokenizing the corpus twice."""
     docs = corpus_documents(spark, root)
@@ -108,20 +108,25 @@ def tfidf_scores(spark: SparkSession, root: str) -> DataFrame:
     return text.tf_idf(tf, text.inverse_document_frequency(tf, text.document_count(docs)))
 
 
-def tfidf_scores_job(spark: SparkSession, root: str, output_path: str) -> None:
-    write_parquet(tfidf_scores(spark, root), output_path)
+def tfidf_scores_job(spark: SparkSession, root: str, output_path: str) -> DataFrame:
+    """Write the TF-IDF table as Parquet; fails if ``output_path`` exists."""
+    return stage(_tfidf(spark, root), output_path)
+
+
+def tfidf_scores(spark: SparkSession, root: str) -> DataFrame:
+    return tfidf_scores_job(spark, root, work_path(spark, "tfidf_scores"))
 
 
 def tfidf_report(spark: SparkSession, root: str) -> DataFrame:
     """TF and IDF per (doc, term), also written as the TF and IDF text report."""
     out = work_path(spark, "tfidf_report")
-    scores = stage(tfidf_scores(spark, root).drop("tfidf"), f"{out}/table")
+    scores = stage(_tfidf(spark, root).drop("tfidf"), f"{out}/table")
     write_lines(scores, f"{out}/text", text.tfidf_line(scores))
     return scores
 
 
 def top_terms_per_document(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    return text.top_terms_per_document(tfidf_scores(spark, root), n)
+    return text.top_terms_per_document(_tfidf(spark, root), n)
 
 
 def document_lengths(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ executor never takes staged data with it.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,7 +45,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current.isDefined():
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured and spark.sparkContext.master.startswith("local"):
+    if not configured and re.match(r"local(\[|$)", spark.sparkContext.master):
         # In local mode every executor runs in this process, so a local folder is shared.
         import tempfile
         configured = tempfile.mkdtemp(prefix="gristmill-checkpoints-")
@@ -72,11 +73,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def materialize(df):
-    """Cut the lineage of ``df`` with a reliable checkpoint when the session has a shared
-    checkpoint folder; otherwise return ``df``, which is then recomputed where reused."""
-    if has_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df

@@ -17,61 +17,15 @@ SCHEMAS = {
 }
 
 
-#: Columns that identify a row's copies; spreading a table by them keeps copies together.
-SPREAD_KEYS = {
-    "access_log": ["log_file", "line_no"],
-    "train_points": ["point_id"],
-    "query_points": ["point_id"],
-}
-
-
 def table_path(root: str, name: str) -> str:
     """Where table ``name`` lies in a folder of tables: ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-_STAGED: dict[tuple, str] = {}
-
-
-def _fingerprint(spark: SparkSession, files: list[str]) -> tuple:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marks = []
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        marks.append((f, status.getLen(), status.getModificationTime()))
-    return tuple(sorted(marks))
-
-
-def read_table(spark: SparkSession, path: str, name: str | None = None,
-               min_partitions: int | None = None) -> DataFrame:
-    """Read a Parquet table; for a known raw table, only its documented columns.
-
-    Parquet splits a file by row groups, so a file written as one large row group is read by
-    one task, and every filter Catalyst pushes into that scan, such as a log-line pattern,
-    runs serially. When the scan yields fewer partitions than ``min_partitions`` (default:
-    the cluster's default parallelism), a copy spread by a hash of the table's key columns
-    is written once per session under the shared checkpoint folder and read instead; its
-    files give parallel scans that the pushed filters run in. Without a checkpoint folder
-    the rows are spread in the plan. Inputs of many files or row groups are read as they are.
-    """
+def read_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+    """Read a Parquet table; for a known raw table, only its documented columns."""
     df = spark.read.parquet(path)
-    if name in SCHEMAS:
-        df = df.select(*SCHEMAS[name])
-    floor = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= floor:
-        return df
-    spread = df.repartition(floor, *SPREAD_KEYS.get(name, df.columns))
-    from gristmill.session import checkpoint_dir, has_checkpoint_dir, path_exists, work_path
-    if not has_checkpoint_dir(spark):
-        return spread
-    key = (name, floor, checkpoint_dir(spark), _fingerprint(spark, df.inputFiles()))
-    if key not in _STAGED or not path_exists(spark, f"{_STAGED[key]}/_SUCCESS"):
-        target = work_path(spark, f"spread-{name or 'table'}")
-        spread.write.mode("errorifexists").parquet(target)
-        _STAGED[key] = target
-    return spark.read.parquet(_STAGED[key])
+    return df.select(*SCHEMAS[name]) if name in SCHEMAS else df
 
 
 def read_named(spark: SparkSession, root: str, name: str) -> DataFrame:

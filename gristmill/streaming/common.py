@@ -41,11 +41,13 @@ def read_stream(spark: SparkSession, folder: str, schema: str, file_glob: str =
     return reader.parquet(folder)
 
 
-def table_folder_and_glob(path: str) -> tuple[str, str]:
-    """Split a table path: a folder streams all its Parquet files, a ``.parquet`` file path
-    streams that file name within its folder."""
+def table_folder_and_glob(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The folder and file pattern to stream a table from: a folder streams all its Parquet
+    files, whatever the folder's name; a single file streams that name within its folder."""
     path = path.rstrip("/")
-    if path.endswith(".parquet"):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target) and files.getFileStatus(target).isFile():
         folder, name = path.rsplit("/", 1)
         return folder, name
     return path, "*.parquet"

@@ -38,7 +38,7 @@ def _batch_writer(root: str):
 def index_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
                  max_files: int | None = None, available_now: bool = True):
     use_rocksdb_state(spark)
-    folder, glob = table_folder_and_glob(source)
+    folder, glob = table_folder_and_glob(spark, source)
     files = read_stream(spark, folder, CORPUS_SCHEMA, glob, max_files)
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         _batch_writer(root.rstrip("/")))

@@ -21,7 +21,7 @@ LOG_SCHEMA = "log_file string, line_no bigint, line string"
 
 
 def _source(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    folder, glob = table_folder_and_glob(source)
+    folder, glob = table_folder_and_glob(spark, source)
     return read_stream(spark, folder, LOG_SCHEMA, glob, max_files)
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from gristmill.operators import neighbours as nbr
 from gristmill.session import work_path
 from gristmill.sources.tables import read_table
-from gristmill.streaming.common import read_stream, run_to_end, table_folder_and_glob, use_rocksdb_state
+from gristmill.streaming.common import (changelog_writer, latest_rows, read_stream, run_to_end,
+                                        table_folder_and_glob, use_rocksdb_state)
 
 POINT_SCHEMA = "point_id bigint, line string"
 
@@ -25,19 +26,24 @@ def scoring_stream(spark: SparkSession, train_path: str, query_source: str, resu
     """Start the labelling and quarantine queries; returns both."""
     use_rocksdb_state(spark)
     train = nbr.parse_points(read_table(spark, train_path, "train_points"), "train", "drop")
-    folder, glob = table_folder_and_glob(query_source)
+    folder, glob = table_folder_and_glob(spark, query_source)
     lines = read_stream(spark, folder, POINT_SCHEMA, glob, max_files)
     queries = nbr.parse_points(lines, "query", "drop")
-    nn = nbr.neighbour_arrays(queries.select("point_id", "features"), train, k)
-    vote = nbr.majority_vote(F.col("_nn"))
-    labelled = nn.select("point_id", vote["label"].alias("label"), vote["votes"].alias("votes"))
+    log = changelog_writer(result_path)
+
+    def label_batch(batch: DataFrame, batch_id: int) -> None:
+        nn = nbr.neighbour_arrays(batch.select("point_id", "features").dropDuplicates(["point_id"]), train, k)
+        vote = nbr.majority_vote(F.col("_nn"))
+        log(nn.select("point_id", vote["label"].alias("label"), vote["votes"].alias("votes")), batch_id)
+
     bad = nbr.invalid_points(lines, "query")
+    labels = queries.writeStream.foreachBatch(label_batch)
+    quarantine = bad.writeStream.format("parquet").outputMode("append").option("path", quarantine_path)
     started = []
-    for frame, path, name in ((labelled, result_path, "labels"), (bad, quarantine_path, "quarantine")):
-        writer = frame.writeStream.format("parquet").outputMode("append").option(
-            "checkpointLocation", f"{checkpoint}/{name}")
+    for writer, name in ((labels, "labels"), (quarantine, "quarantine")):
+        writer = writer.option("checkpointLocation", f"{checkpoint}/{name}")
         writer = writer.trigger(availableNow=True) if available_now else writer
-        started.append(writer.start(path))
+        started.append(writer.start())
     return started
 
 
@@ -48,4 +54,4 @@ def streaming_knn_scoring(spark: SparkSession, root: str) -> DataFrame:
                             f"{out}/labels", f"{out}/quarantine", f"{out}/checkpoint",
                             max_files=1):
         run_to_end(q)
-    return spark.read.parquet(f"{out}/labels")
+    return latest_rows(spark, f"{out}/labels", ["point_id"], ["label", "votes"])

@@ -28,7 +28,7 @@ def _writer(path: str):
 
 def upsert_stream(spark: SparkSession, source: str, changelog: str, checkpoint: str,
                   max_files: int | None = None, available_now: bool = True):
-    folder, glob = table_folder_and_glob(source)
+    folder, glob = table_folder_and_glob(spark, source)
     lines = read_stream(spark, folder, LINE_SCHEMA, glob, max_files)
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         _writer(changelog))
