@@ -200,7 +200,9 @@ def read(manifest: DataFrame, folder: str, with_payload: bool = True) -> DataFra
             if rows:
                 yield _batch(rows)
 
-    return manifest.select("file").repartition("file").mapInArrow(run, schema)
+    # An explicit number of tasks: names are short, but the files behind them are not.
+    tasks = max(1, min(manifest.count(), 10_000))
+    return manifest.select("file").repartition(tasks, "file").mapInArrow(run, schema)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
