@@ -272,3 +272,15 @@ def top_resources_with_clients(logs: DataFrame, n: int = 20) -> DataFrame:
         F.count(F.lit(1)).alias("hits"), F.count_distinct("client_ip").alias("clients"))
     ranked = top_n(per_request, n, [F.desc("hits"), F.asc("request")])
     return ranked.select(F.col("rank").cast("int").alias("rank"), "request", "hits", "clients")
+
+
+def traffic_surge_hours(logs: DataFrame) -> DataFrame:
+    """(hour, count, usual, ratio) of the UTC hours with at least 1.5 times the mean count of the
+    same hour on all other days. Whole numbers are compared, so the limit itself is included."""
+    hourly = stage_shared(hourly_hits(logs), "hourly-hits").withColumn("_of_day", F.substring("hour", 9, 2))
+    days = hourly.agg(F.count_distinct(F.substring("hour", 1, 8)).alias("_days"))
+    sums = hourly.groupBy("_of_day").agg(F.sum("count").alias("_sum"))
+    others, usual = F.col("_sum") - F.col("count"), F.col("_others") / (F.col("_days") - 1)
+    return (hourly.join(sums, "_of_day").crossJoin(days).withColumn("_others", others)
+            .where((F.col("_others") > 0) & (2 * F.col("count") * (F.col("_days") - 1) >= 3 * F.col("_others")))
+            .select("hour", "count", usual.alias("usual"), (F.col("count") / usual).alias("ratio")))

@@ -276,3 +276,8 @@ def approx_bytes_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_resources(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     logs = valid_logs(spark, root, ["request"]).where(F.col("request").isNotNull())
     return sketches.heavy_hitters(logs, "request", n)
+
+
+def traffic_surge_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours with at least one and a half times the traffic usual for their time of day."""
+    return weblogs.traffic_surge_hours(valid_logs(spark, root, ["ts"]))

@@ -145,3 +145,33 @@ def index_lookup(spark: SparkSession, root: str,
 def approx_frequent_terms(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     tokens = corpus_tokens(spark, root).select("term")
     return sketches.heavy_hitters(tokens, "term", n, tracked=32_768)
+
+
+#: Folders that the long index is cut into by a hash of the term.
+INDEX_PARTS = 64
+
+
+def _index_part(term):
+    return F.pmod(F.xxhash64(term), F.lit(INDEX_PARTS)).cast("int")
+
+
+def write_postings(tf: DataFrame, path: str) -> None:
+    """Store the index as one row per (term, doc), all rows of a term in one folder."""
+    part = _index_part(F.col("term"))
+    tf.select("term", "doc", "tf", part.alias("part")).repartition("part").write.partitionBy("part").parquet(path)
+
+
+def find_postings(spark: SparkSession, path: str, terms: Sequence[str]) -> DataFrame:
+    """The rows of some terms in an index that :func:`write_postings` stored. Only the folders
+    that may hold them are read."""
+    wanted = spark.range(1).select(F.explode(F.array(*[F.lit(t) for t in terms])).alias("t"))
+    parts = [r[0] for r in wanted.select(_index_part(F.col("t"))).distinct().collect()]
+    return (spark.read.parquet(path).where(F.col("part").isin(parts) & F.col("term").isin(*terms))
+            .select("term", "doc", "tf"))
+
+
+def term_postings_long_form(spark: SparkSession, root: str) -> DataFrame:
+    """The stored index in long form, read back."""
+    path = work_path(spark, "term_postings_long_form")
+    write_postings(_tf(spark, root), path)
+    return spark.read.parquet(path).select("term", "doc", "tf")
