@@ -6,7 +6,8 @@ lines above the limit are removed, and a document left with too little of its te
 Two rules on the single document come first: too few words, or too many repeated phrases.
 
 Rows: nulls and empty texts have no words and fail the first rule; a null host is a host of its
-own; repeated rows are judged each, and count as documents of their own; columns other than
+own; repeated rows are judged each, and copies count
+as one document; columns other than
 the id, text and host are ignored, whatever their names.
 """
 
@@ -126,7 +127,10 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       .withColumn("row_id", F.monotonically_increasing_id()), "line-measures")
     lines = measured.select("row_id", "host", F.explode(F.arrays_zip("line_hash", "line_words"))
                             .alias("line"))
-    holders = (measured.select("host", F.explode(F.array_distinct("line_hash")).alias("hash"))
+    # Copies of one text are one document here, or the only version of a popular text would go.
+    different = (measured.groupBy("host", F.xxhash64("line_hash").alias("text"))
+                 .agg(F.first("line_hash").alias("line_hash")))
+    holders = (different.select("host", F.explode(F.array_distinct("line_hash")).alias("hash"))
                .groupBy("host", "hash").agg(F.count("*").alias("n_docs"))
                .where(F.col("n_docs") > line_limit).drop("n_docs"))
     boilerplate = (lines.select("row_id", "host", F.col("line.line_hash").alias("hash"),

@@ -46,6 +46,11 @@ def test_lines_shared_within_a_host_deplete_its_documents(spark):
     assert [d for d in range(8) if not rows[d].kept] == [4]
 
 
+def test_copies_of_one_text_do_not_make_it_boilerplate(spark):
+    docs = spark.createDataFrame([(i, PROSE, "a") for i in range(9)], "doc_id long, text string, source string")
+    assert all(r.kept for r in line_rules.judge(docs, line_limit=4).collect())
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert line_rules.judge(docs).count() == 0
