@@ -85,20 +85,24 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.append(plain, weights[-1] - plain @ middle)
 
 
-def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
-    """Fit on at most ``sample_rows`` texts of each class; columns (id, text, label 0 or 1).
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
+    """Fit on at most ``sample_rows`` texts of each class; ``docs`` has (id, text), ``labels``
+    has (id, label), the label being 0 or 1.
 
-    Half of each class fills its dictionary, the other half calibrates the score. The curve's
-    intercept is set for the classes' true shares, not those of the sample.
+    The sample is drawn from the labels, so only its texts leave the scan. Half of each class
+    fills its dictionary, the other half calibrates the score. The curve's intercept is set for
+    the classes' true shares, not those of the sample.
     """
-    order = F.xxhash64(F.col("id").cast("string"))
-    usable = labelled.where(F.col("text").isNotNull() & F.col("label").isin(0, 1))
+    usable = labels.where(F.col("label").isin(0, 1)).select("id", "label", F.xxhash64(
+        F.col("id").cast("string")).alias("order"))
     shares = {r.label: r.n for r in usable.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    texts = {}
-    for label in (0, 1):
-        rows = (usable.where(F.col("label") == label).orderBy(order, "id").limit(sample_rows)
-                .select("text").collect())
-        texts[label] = [r.text.encode() for r in rows]
+    first = lambda label: usable.where(F.col("label") == label).orderBy("order", "id").limit(sample_rows)
+    # At most twice sample_rows ids, whatever the size of the tables.
+    chosen = F.broadcast(first(0).union(first(1)))
+    rows = (docs.select("id", "text").where(F.col("text").isNotNull()).join(chosen, "id")
+            .select("label", "order", "text").collect())
+    texts = {label: [r.text.encode() for r in sorted(rows, key=lambda r: (r.order, r.text)) if r.label == label]
+             for label in (0, 1)}
     if not texts[0] or not texts[1]:
         return Model(b"", b"", (0.0, 0.0, 0.0))
     contents = {}
@@ -140,9 +144,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """A quality score for every document, learnt from the labels of four folds in five."""
     docs = spark.read.parquet(table_path(root, "documents"))
     labels = spark.read.parquet(table_path(root, "labels"))
-    labelled = (docs.select("doc_id", "text").where(~held_out())
-                .join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-                .withColumnRenamed("doc_id", "id"))
-    return score(docs, fit(labelled)).select(
+    known = labels.where(~held_out()).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    model = fit(docs.select(F.col("doc_id").alias("id"), "text"), known)
+    return score(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))

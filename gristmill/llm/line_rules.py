@@ -6,9 +6,8 @@ lines above the limit are removed, and a document left with too little of its te
 Two rules on the single document come first: too few words, or too many repeated phrases.
 
 Rows: nulls and empty texts have no words and fail the first rule; a null host is a host of its
-own; repeated rows are judged each, and copies count
-as one document; columns other than
-the id, text and host are ignored, whatever their names.
+own; repeated rows are judged each, and copies count as one document; columns other than the id,
+text and host are ignored, whatever their names.
 """
 
 from __future__ import annotations

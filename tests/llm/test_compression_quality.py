@@ -15,7 +15,7 @@ def _text(i, good):
 def test_held_out_texts_are_told_apart(spark):
     rows = [(i, _text(i, i % 3 > 0), int(i % 3 > 0)) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, text string, label int")
-    model = quality.fit(df.where("id < 200"))
+    model = quality.fit(df, df.where("id < 200"))
     texts = rows[200:] + [(900, None, 1), (901, "", 1), (902, _text(5, True) * 300, 1)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, score int")
     got = {r.doc_id: r.score for r in quality.score(docs, model).collect()}
@@ -27,6 +27,6 @@ def test_held_out_texts_are_told_apart(spark):
 
 def test_without_both_labels_every_score_is_even(spark):
     df = spark.createDataFrame([(1, "text", 1)], "id long, text string, label int")
-    model = quality.fit(df)
+    model = quality.fit(df, df)
     assert [r.score for r in quality.score(df, model, id_col="id").collect()] == [0.5]
     assert quality.score(df.limit(0), model, id_col="id").count() == 0
