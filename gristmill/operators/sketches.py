@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: log2 of the HyperLogLog register count: 4,096 registers, about 1.6% relative error.
@@ -57,3 +57,15 @@ def heavy_hitters(df: DataFrame, key: str, n: int, tracked: int = TOP_K_TRACKED,
     # At most n rows: an ordering window without partitions is bounded here.
     order = Window.orderBy(F.desc(name), F.asc(key))
     return items.select(F.row_number().over(order).cast("int").alias("rank"), key, name)
+
+
+def distinct_sketches(df: DataFrame, key: str, value: str, lg_k: int = 14) -> DataFrame:
+    """One mergeable HyperLogLog sketch of ``value`` per ``key``: (key, sketch). With 16,384
+    registers an estimate is off by about 0.8%."""
+    return df.groupBy(key).agg(F.hll_sketch_agg(F.col(value), lg_k).alias("sketch"))
+
+
+def merged_estimates(sketches: DataFrame, key: Column, name: str) -> DataFrame:
+    """Estimated distinct values per coarser ``key``, from stored sketches alone."""
+    return sketches.groupBy(key.alias(name)).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("estimate"))

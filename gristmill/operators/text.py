@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristmill.operators.ranking import top_n, top_n_per_group
+from gristmill.sinks.reports import stage_shared
 
 #: A token: a maximal run of characters other than space, \t, \n, \r and \f.
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
@@ -149,3 +150,24 @@ def index_lookup(tokens: DataFrame, terms: Sequence[str]) -> DataFrame:
     per_doc = per_term.groupBy("doc").agg(F.count(F.lit(1)).alias("_terms"),
                                           F.sum("n").cast("bigint").alias("hits"))
     return per_doc.where(F.col("_terms") == len(wanted)).select("doc", "hits")
+
+
+def ranked_search(docs: DataFrame, phrases: Sequence[str], n: int = 10) -> DataFrame:
+    """The ``n`` best documents per search phrase: (query, rank, doc, score).
+
+    A document's score is the sum of TF-IDF over the phrase's different terms that it holds,
+    rounded to 6 decimals; ties go to the smaller name. Only the phrases' terms are counted.
+    """
+    asked = docs.sparkSession.range(1).select(
+        F.explode(F.array_distinct(F.array(*[F.lit(p) for p in phrases]).cast("array<string>"))).alias("query"))
+    wanted = asked.select("query", F.explode(F.array_distinct(token_array(F.col("query")))).alias("term"))
+    # The caller's phrases, so the broadcasts are small.
+    tokens = tokenize(docs).join(F.broadcast(wanted.select("term").distinct()), "term", "left_semi")
+    tf = stage_shared(term_frequencies(tokens), "searched-terms")
+    scores = tf_idf(tf, inverse_document_frequency(tf, document_count(docs)))
+    # Summed in the order of the terms, so that partitioning cannot change the last digit.
+    parts = F.sort_array(F.collect_list(F.struct("term", "tfidf")))
+    total = F.aggregate(parts, F.lit(0.0), lambda acc, part: acc + part["tfidf"])
+    found = scores.join(F.broadcast(wanted), "term").groupBy("query", "doc").agg(F.round(total, 6).alias("score"))
+    ranked = top_n_per_group(found, ["query"], [F.desc("score"), F.asc("doc")], n)
+    return ranked.select("query", F.col("rank").cast("int").alias("rank"), "doc", "score")

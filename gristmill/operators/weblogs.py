@@ -7,7 +7,7 @@ any number of reports from it (see :func:`gristmill.plans.access_logs.report_bun
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gristmill.functions import logformat
@@ -99,6 +99,16 @@ def parse_access_log(lines: DataFrame, on_error: str = "fail", columns: list[str
     return checked.select(*KEYS, *columns).dropDuplicates()
 
 
+def parse_log_text(lines: DataFrame, on_error: str = "fail", columns: list[str] | None = None) -> DataFrame:
+    """Typed rows of text lines (line) without a place of their own: every valid line counts,
+    equal ones as often as they occur."""
+    columns = list(columns or LOG_COLUMNS)
+    parsed = with_log_fields(lines, columns, ["line"])
+    checked = enforce(parsed, F.col("ts").isNotNull(), on_error,
+                      F.concat(F.lit("malformed access log line: "), F.col("line")))
+    return checked.select(*columns)
+
+
 def invalid_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The lines that fail validation, each (log_file, line_no) once, with the reason."""
     reason = logformat.malformed_reason(F.col(line_col))
@@ -284,3 +294,29 @@ def traffic_surge_hours(logs: DataFrame) -> DataFrame:
     return (hourly.join(sums, "_of_day").crossJoin(days).withColumn("_others", others)
             .where((F.col("_others") > 0) & (2 * F.col("count") * (F.col("_days") - 1) >= 3 * F.col("_others")))
             .select("hour", "count", usual.alias("usual"), (F.col("count") / usual).alias("ratio")))
+
+
+#: Seconds between two requests of a visitor beyond which a new visit starts.
+VISIT_GAP = 1800
+
+
+def visitor_sessions(logs: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
+    """The visits of each (client_ip, agent): start, end, requests, entry and exit target.
+
+    Requests are first summed per slot of ``gap`` seconds. Two requests in one slot are less than
+    ``gap`` apart and so in one visit, which leaves the window over a visitor one row per slot,
+    however many requests a monitor or crawler sends.
+    """
+    visitor = ["client_ip", "agent"]
+    asked = F.when(F.col("request").isNotNull(), F.struct("ts", "log_file", "line_no", "request"))
+    slots = logs.groupBy(*visitor, F.floor(F.unix_seconds("ts") / gap).alias("_slot")).agg(
+        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count(F.lit(1)).alias("hits"),
+        F.min(asked).alias("_entry"), F.max(asked).alias("_exit"))
+    in_order = Window.partitionBy(*visitor).orderBy("_slot")
+    pause = F.unix_seconds("started") - F.unix_seconds(F.lag("ended").over(in_order))
+    visits = slots.withColumn("_new", (pause > gap).cast("int")).withColumn(
+        "_visit", F.coalesce(F.sum("_new").over(in_order), F.lit(0)))
+    return visits.groupBy(*visitor, "_visit").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("hits").alias("hits"),
+        F.min("_entry")["request"].alias("entry_request"),
+        F.max("_exit")["request"].alias("exit_request")).drop("_visit")

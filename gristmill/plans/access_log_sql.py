@@ -189,3 +189,14 @@ TYPED_LOG_TABLE = PARSED_LOGS + """
 SELECT log_file, line_no, client_ip, ident, auth, ts_utc AS ts, verb, request, http_version,
        raw_request, status, bytes, referrer, agent
 FROM logs"""
+
+
+VISITS = PARSED_LOGS + """
+, paused AS (SELECT *, ts_utc > lag(ts_utc) OVER v + INTERVAL 30 MINUTE AS fresh FROM logs
+             WINDOW v AS (PARTITION BY client_ip, agent ORDER BY ts_utc)),
+numbered AS (SELECT *, sum(CASE WHEN fresh THEN 1 ELSE 0 END)
+                       OVER (PARTITION BY client_ip, agent ORDER BY ts_utc) AS visit FROM paused)
+SELECT client_ip, agent, min(ts_utc) AS started, max(ts_utc) AS ended, count(*) AS hits,
+       first(request ORDER BY ts_utc, log_file, line_no) FILTER (WHERE request IS NOT NULL) AS entry_request,
+       last(request ORDER BY ts_utc, log_file, line_no) FILTER (WHERE request IS NOT NULL) AS exit_request
+FROM numbered GROUP BY client_ip, agent, visit"""

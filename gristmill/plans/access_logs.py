@@ -13,15 +13,18 @@ All report queries read the valid lines in ``drop`` mode; the jobs default to ``
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gristmill.functions.logformat import hour_key
 from gristmill.operators import sketches, weblogs
 from gristmill.operators.ranking import rank_rows
 from gristmill.session import work_path
 from gristmill.sinks.reports import stage, tab_line, write_key_count, write_lines, write_parquet
-from gristmill.sources.tables import read_named, read_table
-from gristmill.sources.text import read_report
+from gristmill.sources.tables import read_named, read_table, table_path
+from gristmill.sources.text import read_lines, read_report
 
 REPORTS = {
     "resource_hits": ("request", weblogs.resource_hits),
@@ -103,7 +106,21 @@ def report_bundle_job(spark: SparkSession, input_path: str, output_root: str,
     """
     root = output_root.rstrip("/")
     ingest_job(spark, input_path, f"{root}/parsed", f"{root}/quarantine", on_error="drop")
-    logs = spark.read.parquet(f"{root}/parsed")
+    return _write_reports(spark, spark.read.parquet(f"{root}/parsed"), root, tz)
+
+
+def text_reports_job(spark: SparkSession, input_path: str, output_root: str, on_error: str = "fail",
+                     tz: str = "UTC") -> DataFrame:
+    """All four reports straight from a raw log file or a folder of them, parsed once. Every valid
+    text line counts, equal ones as often as they occur."""
+    root = output_root.rstrip("/")
+    columns = sorted({c for wanted in REPORT_COLUMNS.values() for c in wanted})
+    logs = stage(weblogs.parse_log_text(read_lines(spark, input_path), on_error, columns), f"{root}/parsed")
+    return _write_reports(spark, logs, root, tz)
+
+
+def _write_reports(spark: SparkSession, logs: DataFrame, root: str, tz: str) -> DataFrame:
+    """Write the four reports as text under ``root`` and return them as (report, key, count)."""
     parts = []
     for report, (key, build) in REPORTS.items():
         result = build(logs, tz) if report == "hourly_hits" else build(logs)
@@ -264,7 +281,6 @@ def approx_unique_clients_per_resource(spark: SparkSession, root: str) -> DataFr
 
 def approx_hourly_unique_clients(spark: SparkSession, root: str) -> DataFrame:
     logs = valid_logs(spark, root, ["ts", "client_ip"])
-    from gristmill.functions.logformat import hour_key
     hour = hour_key(F.col("ts"), "UTC", spark.conf.get("spark.sql.session.timeZone"))
     return sketches.approx_distinct_by(logs.withColumn("hour", hour), "hour", "client_ip")
 
@@ -281,3 +297,62 @@ def approx_top_resources(spark: SparkSession, root: str, n: int = 20) -> DataFra
 def traffic_surge_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours with at least one and a half times the traffic usual for their time of day."""
     return weblogs.traffic_surge_hours(valid_logs(spark, root, ["ts"]))
+
+
+def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each visitor's requests grouped into visits."""
+    return weblogs.visitor_sessions(valid_logs(spark, root, ["client_ip", "agent", "ts", "request"]))
+
+
+def hourly_unique_clients_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct clients per UTC day, merged from one stored summary per hour."""
+    hour = hour_key(F.col("ts"), "UTC", spark.conf.get("spark.sql.session.timeZone"))
+    logs = valid_logs(spark, root, ["ts", "client_ip"]).withColumn("hour", hour)
+    hourly = stage(sketches.distinct_sketches(logs, "hour", "client_ip"),
+                   work_path(spark, "hourly_client_summaries"))
+    return sketches.merged_estimates(hourly, F.substring("hour", 1, 8), "day")
+
+
+#: Reports that run from the typed table: key columns, then the report.
+TYPED_REPORTS = {
+    "resource_hits_report": (["request"], weblogs.resource_hits),
+    "unique_clients_report": (["request"], weblogs.unique_clients),
+    "hourly_hits_report": (["hour"], weblogs.hourly_hits),
+    "hourly_hits_local": (["hour"], lambda logs: weblogs.hourly_hits(logs, "Asia/Shanghai")),
+    "agent_hits_report": (["agent"], weblogs.agent_hits),
+    "status_counts": (["status"], weblogs.status_counts),
+    "verb_counts": (["verb", "http_version"], weblogs.verb_counts),
+    "client_hits": (["client_ip"], weblogs.client_hits),
+    "referrer_counts": (["referrer"], weblogs.referrer_counts),
+    "bytes_per_resource": (["request"], weblogs.bytes_per_resource),
+    "bytes_per_hour": (["hour"], weblogs.bytes_per_hour),
+    "daily_traffic": (["day"], weblogs.daily_traffic),
+    "unique_clients_per_hour": (["hour"], weblogs.unique_clients_per_hour),
+    "error_hits_per_resource": (["request"], weblogs.error_hits_per_resource),
+    "page_hits": (["path"], weblogs.page_hits),
+    "crawler_traffic": (["agent"], weblogs.crawler_traffic),
+    "agent_os_counts": (["os"], weblogs.agent_os_counts),
+}
+
+
+def ingest_then_reports_job(spark: SparkSession, input_path: str, output_root: str) -> DataFrame:
+    """Parse the log once into a typed table, then write every report from that table.
+
+    Returns all whole-number columns of the reports as (report, key, measure, value)."""
+    root = output_root.rstrip("/")
+    ingest_job(spark, input_path, f"{root}/parsed", f"{root}/quarantine", on_error="drop")
+    logs = spark.read.parquet(f"{root}/parsed")
+    parts = []
+    for name, (keys, build) in TYPED_REPORTS.items():
+        report = stage(build(logs), f"{root}/{name}")
+        measures = [c for c, kind in report.dtypes if kind == "bigint" and c not in keys]
+        values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"))
+                                     for m in measures]))
+        parts.append(report.select(F.lit(name).alias("report"), F.concat_ws(" ", *keys).alias("key"),
+                                   values.alias("_v")).select("report", "key", "_v.*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def ingest_then_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every report of a log that is parsed once."""
+    return ingest_then_reports_job(spark, table_path(root, "access_log"), work_path(spark, "ingest_then_reports"))

@@ -175,3 +175,12 @@ def term_postings_long_form(spark: SparkSession, root: str) -> DataFrame:
     path = work_path(spark, "term_postings_long_form")
     write_postings(_tf(spark, root), path)
     return spark.read.parquet(path).select("term", "doc", "tf")
+
+
+DEFAULT_PHRASES = ("ho tra wo", "jé mü", "café")
+
+
+def ranked_document_search(spark: SparkSession, root: str,
+                           phrases: Sequence[str] = DEFAULT_PHRASES) -> DataFrame:
+    """The ten best documents for each search phrase."""
+    return text.ranked_search(corpus_documents(spark, root), phrases)

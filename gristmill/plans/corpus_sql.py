@@ -58,3 +58,13 @@ FROM tf GROUP BY term ORDER BY total DESC, term LIMIT 100"""
 DOCUMENTS_WITH_KA_AND_LO = CORPUS + """
 SELECT doc, CAST(sum(tf) AS BIGINT) AS hits FROM tf WHERE term IN ('ka', 'lo')
 GROUP BY doc HAVING count(*) = 2"""
+
+
+TEN_BEST_DOCUMENTS_PER_PHRASE = CORPUS + """
+, asked AS (SELECT q AS query, unnest(list_distinct(string_split(q, ' '))) AS term
+            FROM (SELECT unnest(['ho tra wo', 'jé mü', 'café']) AS q)),
+scored AS (SELECT query, doc, round(sum(tf * idf), 6) AS score
+           FROM asked JOIN tf USING (term) JOIN idf USING (term) GROUP BY query, doc)
+SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY score DESC, doc) AS INTEGER) AS rank,
+       doc, score
+FROM scored QUALIFY rank <= 10"""

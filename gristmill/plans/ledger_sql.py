@@ -62,3 +62,19 @@ BALANCE_PER_SEGMENT = PARSED_CUSTOMERS + """
 SELECT c_mktsegment, count(*) AS customers,
        CAST(sum(CAST(c_acctbal AS DECIMAL(38, 2))) AS DOUBLE) AS total
 FROM customers GROUP BY c_mktsegment"""
+
+
+#: Versions of each customer over a table ``customer_changes`` (change_seq, delivered_at, line).
+CUSTOMER_VERSIONS = f"""
+WITH s AS (SELECT DISTINCT change_seq, make_timestamp(epoch_us(delivered_at)) AS delivered,
+                  string_split(regexp_replace(line, '\\|+$', ''), '|') AS f FROM customer_changes),
+typed AS (SELECT change_seq, delivered, f[1] AS c_custkey, f[2] AS c_name, f[3] AS c_address, f[4] AS c_nationkey,
+                 f[5] AS c_phone, CAST(f[6] AS DOUBLE) AS c_acctbal, f[7] AS c_mktsegment, f[8] AS c_comment,
+                 [f[2], f[3], f[4], f[5], CAST(CAST(f[6] AS DOUBLE) AS VARCHAR), f[7], f[8]] AS state
+          FROM s WHERE len(f) >= 6 AND regexp_full_match(f[6], '{_DECIMAL}')),
+compared AS (SELECT *, lag(state) OVER (PARTITION BY c_custkey ORDER BY change_seq) AS previous FROM typed),
+versions AS (SELECT * FROM compared WHERE state IS DISTINCT FROM previous)
+SELECT c_custkey, CAST(row_number() OVER k AS INTEGER) AS version, c_name, c_address, c_nationkey, c_phone,
+       c_acctbal, c_mktsegment, c_comment, delivered AS valid_from, lead(delivered) OVER k AS valid_to,
+       lead(delivered) OVER k IS NULL AS is_current
+FROM versions WINDOW k AS (PARTITION BY c_custkey ORDER BY change_seq)"""

@@ -44,6 +44,9 @@ ORACLES: dict[str, str] = {
     "streaming_unique_clients": L.DISTINCT_CLIENTS_PER_RESOURCE,
     "streaming_agent_hits": L.REQUESTS_PER_AGENT,
     "hourly_report_merge": L.REQUESTS_PER_UTC_HOUR,
+    "visitor_sessions": L.VISITS,
+    "customer_history": D.CUSTOMER_VERSIONS,
+    "ranked_document_search": C.TEN_BEST_DOCUMENTS_PER_PHRASE,
     "customer_ingest": D.CUSTOMER_TABLE,
     "order_ingest": D.ORDER_TABLE,
     "nation_balance_report": D.BALANCE_PER_NATION,

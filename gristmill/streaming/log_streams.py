@@ -68,6 +68,29 @@ def count_stream(spark: SparkSession, source: str, result_path: str, checkpoint:
     rows = rows.where(F.col(key).isNotNull())
     if distinct_clients:
         rows = rows.select(key, "client_ip").dropDuplicates([key, "client_ip"])
+    return _start_counts(rows, key, result_path, checkpoint, available_now)
+
+
+def delivery_count_stream(spark: SparkSession, source: str, result_path: str, checkpoint: str,
+                          horizon: str = "24 hours", max_files: int | None = None, available_now: bool = True):
+    """Keep running request counts over an endless feed that delivers some lines again.
+
+    A line delivered again within ``horizon`` of its first delivery counts once. Later it is
+    forgotten, so the state holds the lines of a bounded time only. The feed arrives in the order
+    of ``delivered_at``; the time of the request itself plays no part.
+    """
+    use_rocksdb_state(spark)
+    folder, glob = table_folder_and_glob(spark, source)
+    feed = read_stream(spark, folder, f"{LOG_SCHEMA}, delivered_at timestamp", glob, max_files)
+    feed = feed.withColumn("_text", F.sha2("line", 256))
+    rows = weblogs.with_log_fields(feed, ["request"], [*weblogs.KEYS, "_text", "delivered_at"])
+    rows = (rows.where(F.col("ts").isNotNull() & F.col("request").isNotNull()).drop("ts")
+            .withWatermark("delivered_at", horizon)
+            .dropDuplicatesWithinWatermark([*weblogs.KEYS, "_text"]))
+    return _start_counts(rows, "request", result_path, checkpoint, available_now)
+
+
+def _start_counts(rows: DataFrame, key: str, result_path: str, checkpoint: str, available_now: bool):
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
@@ -127,11 +150,11 @@ def hourly_report_merge(spark: SparkSession, root: str) -> DataFrame:
     """
     from gristmill.streaming.merges import HourlyTable
     table = HourlyTable(spark, work_path(spark, "hourly_report_merge"))
-    lines = spark.read.parquet(_table(root))
-    day = F.regexp_extract("log_file", r"(\d{8})$", 1)
-    days = sorted(r[0] for r in lines.select(day.alias("d")).distinct().collect())
-    for d in days:
-        table.merge(lines.where(day == d))
-    if days:
-        table.merge(lines.where(day == days[-1]))
+    arrivals = work_path(spark, "arrivals")
+    day = F.concat(F.lit("d"), F.regexp_extract("log_file", r"(\d{8})$", 1))
+    spark.read.parquet(_table(root)).withColumn("day", day).write.partitionBy("day").parquet(arrivals)
+    lines = spark.read.parquet(arrivals)
+    days = sorted(r[0] for r in lines.select("day").distinct().collect())
+    for d in [*days, *days[-1:]]:
+        table.merge(lines.where(F.col("day") == d))
     return table.current()

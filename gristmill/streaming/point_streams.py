@@ -55,3 +55,46 @@ def streaming_knn_scoring(spark: SparkSession, root: str) -> DataFrame:
                             max_files=1):
         run_to_end(q)
     return latest_rows(spark, f"{out}/labels", ["point_id"], ["label", "votes"])
+
+
+def label_share_stream(spark: SparkSession, train_path: str, query_source: str, output_root: str,
+                       checkpoint: str, k: int = 3, max_files: int | None = None, available_now: bool = True):
+    """Keep the share of each predicted label among arriving points, to watch for drift.
+
+    Each batch appends its own label counts to ``batches`` under ``output_root`` and the shares of
+    all points so far to ``shares``. Both carry the batch id, so a replayed batch counts once.
+    """
+    use_rocksdb_state(spark)
+    train = nbr.parse_points(read_table(spark, train_path, "train_points"), "train", "drop")
+    folder, glob = table_folder_and_glob(spark, query_source)
+    queries = nbr.parse_points(read_stream(spark, folder, POINT_SCHEMA, glob, max_files), "query", "drop")
+    root = output_root.rstrip("/")
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        nn = nbr.neighbour_arrays(batch.select("point_id", "features").dropDuplicates(["point_id"]), train, k)
+        labels = nn.select(nbr.majority_vote(F.col("_nn"))["label"].alias("label"))
+        changelog_writer(f"{root}/batches")(labels.groupBy("label").agg(F.count(F.lit(1)).alias("points")), batch_id)
+        changelog_writer(f"{root}/shares")(label_shares(spark, f"{root}/batches", train), batch_id)
+
+    writer = queries.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count_batch)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def label_shares(spark: SparkSession, batches_path: str, train: DataFrame) -> DataFrame:
+    """(label, points, share) over all batches, for every label of the training points."""
+    counts = (spark.read.parquet(batches_path).dropDuplicates(["_batch", "label"])
+              .groupBy("label").agg(F.sum("points").alias("points")))
+    total = counts.agg(F.sum("points").alias("_all"))
+    points = F.coalesce("points", F.lit(0))
+    # One row, so the cross join is bounded.
+    return (train.select("label").distinct().join(counts, "label", "left").crossJoin(F.broadcast(total))
+            .select("label", points.cast("bigint").alias("points"), (points / F.col("_all")).alias("share")))
+
+
+def knn_label_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """The share of each predicted label among the query points."""
+    out, base = work_path(spark, "knn_label_distribution"), root.rstrip("/")
+    run_to_end(label_share_stream(spark, f"{base}/train_points.parquet", f"{base}/query_points.parquet",
+                                  out, f"{out}/checkpoint"))
+    return latest_rows(spark, f"{out}/shares", ["label"], ["points", "share"])

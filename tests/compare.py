@@ -7,7 +7,7 @@ import math
 import duckdb
 
 TABLES = ["access_log", "corpus_files", "customer_rows", "order_rows", "train_points",
-          "query_points"]
+          "query_points", "customer_changes"]
 
 
 def duck(root: str, sql: str):

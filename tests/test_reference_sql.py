@@ -45,6 +45,9 @@ QUERIES = {
     "streaming_unique_clients": log_streams.streaming_unique_clients,
     "streaming_agent_hits": log_streams.streaming_agent_hits,
     "hourly_report_merge": log_streams.hourly_report_merge,
+    "visitor_sessions": A.visitor_sessions,
+    "customer_history": D.customer_history,
+    "ranked_document_search": C.ranked_document_search,
     "customer_ingest": D.customer_ingest,
     "order_ingest": D.order_ingest,
     "nation_balance_report": D.nation_balance_report,

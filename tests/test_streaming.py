@@ -125,9 +125,37 @@ def test_hourly_merge_ignores_an_unfinished_version(spark, scratch):
     table = HourlyTable(spark, f"{scratch}/hourly")
     table.merge(df.where("line_no <= 2"))
     # A merge that died after recording its lines but before writing its table.
-    unfinished = table.versions.folder(table.versions.next_number())
-    df.where("line_no > 2").select("log_file", "line_no", F.lit("2013091807").alias("hour")) \
-        .write.parquet(f"{unfinished}/lines")
+    table.record(df.where("line_no > 2").select("log_file", "line_no", F.lit("2013091807").alias("hour")),
+                 table.versions.claim())
     assert {r[0]: r[1] for r in table.current().collect()} == {"2013091806": 2}
     table.merge(df)
     assert {r[0]: r[1] for r in table.current().collect()} == {"2013091806": 2, "2013091807": 3}
+
+
+def test_deliveries_are_forgotten_after_the_horizon(spark, scratch):
+    import datetime
+    day = lambda n: datetime.datetime(2026, 1, 1) + datetime.timedelta(days=n)
+    schema = "log_file string, line_no bigint, line string, delivered_at timestamp"
+    line = ("f", 1, LINES[0])
+    # Delivered at once, again a day later, and again after nine days, when it may count anew.
+    parts = [[(*line, day(0)), (*line, day(0))], [(*line, day(1)), ("f", 2, LINES[0], day(1))],
+             [("f", 3, "garbage", day(8))], [(*line, day(9))]]
+    landing = f"{scratch}/landing"
+    seen = []
+    for rows in parts:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        run_to_end(log_streams.delivery_count_stream(spark, landing, f"{scratch}/counts", f"{scratch}/ck"))
+        seen += [r[1] for r in log_streams.current_counts(spark, f"{scratch}/counts", "request").collect()]
+    assert seen[:3] == [1, 2, 2] and seen[3] in (2, 3)
+
+
+def test_label_shares_survive_restart(spark, scratch):
+    from gristmill.streaming import point_streams
+    schema = "point_id bigint, line string"
+    spark.createDataFrame([(1, "0,0,0,0,a"), (2, "9,9,9,9,b"), (3, "99,99,99,99,c")], schema).write.parquet(f"{scratch}/train")
+    for rows in ([(1, "1,1,1,1"), (2, "bad")], [(1, "1,1,1,1"), (3, "8,8,8,8"), (4, "0,0,0,1"), (5, "1,0,0,1")]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/arriving")
+        run_to_end(point_streams.label_share_stream(spark, f"{scratch}/train", f"{scratch}/arriving", f"{scratch}/out",
+                                                    f"{scratch}/ck", k=1))
+    shares = point_streams.latest_rows(spark, f"{scratch}/out/shares", ["label"], ["points", "share"])
+    assert {tuple(r) for r in shares.collect()} == {("a", 3, 0.75), ("b", 1, 0.25), ("c", 0, 0.0)}
