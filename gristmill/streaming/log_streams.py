@@ -151,6 +151,7 @@ def hourly_report_merge(spark: SparkSession, root: str) -> DataFrame:
     from gristmill.streaming.merges import HourlyTable
     table = HourlyTable(spark, work_path(spark, "hourly_report_merge"))
     arrivals = work_path(spark, "arrivals")
+    # The letter keeps the folder names text, also for a file without a date.
     day = F.concat(F.lit("d"), F.regexp_extract("log_file", r"(\d{8})$", 1))
     spark.read.parquet(_table(root)).withColumn("day", day).write.partitionBy("day").parquet(arrivals)
     lines = spark.read.parquet(arrivals)
