@@ -97,11 +97,31 @@ def test_incremental_index_replaces_redelivered_files(spark, scratch):
         gather(spark, staged, landing, names)
         run_to_end(corpus_index.index_stream(spark, landing, f"{scratch}/index", f"{scratch}/ck",
                                              max_files=1))
-    index = {r["term"]: (r["total"], r["doc_freq"]) for r in
-             corpus_index.current_index(spark, f"{scratch}/index").collect()}
-    assert index == {"x": (1, 1), "z": (1, 1), "y": (1, 1)}
-    _, n_docs = corpus_index.current_postings(spark, f"{scratch}/index")
-    assert n_docs.first()[0] == 3
+    index = corpus_index.StoredIndex(spark, f"{scratch}/index")
+    assert {r["term"]: (r["total"], r["doc_freq"]) for r in index.current().collect()} \
+        == {"x": (1, 1), "z": (1, 1), "y": (1, 1)}
+    assert index.document_count() == 3
+
+
+def test_index_merge_rewrites_only_the_parts_it_touches(spark, scratch):
+    schema = "doc string, body string"
+    index = corpus_index.StoredIndex(spark, f"{scratch}/index", parts=16)
+    index.merge(spark.createDataFrame([("a", " ".join(map(str, range(200)))), ("b", "0 1")], schema))
+    before = index._state()[1]
+    assert set(before.values()) == {1} and len(before) == 16
+    # An unfinished merge does not count, and neither does merging the same document again.
+    index.versions.claim()
+    for _ in range(2):
+        index.merge(spark.createDataFrame([("b", "0 0 0")], schema))
+    after = index._state()[1]
+    assert 1 <= sum(after[p] != before[p] for p in after) <= 2
+    rows = {r["term"]: [tuple(p) for p in r["postings"]] for r in index.current().collect()}
+    assert len(rows) == 200 and rows["0"] == [("a", 1), ("b", 3)] and rows["1"] == [("a", 1)]
+    assert index.document_count() == 2
+    # A document that loses all its words takes terms and parts with it, but still counts.
+    index.merge(spark.createDataFrame([("a", None)], schema))
+    assert {r["term"]: r["total"] for r in index.current().collect()} == {"0": 3}
+    assert index.document_count() == 2
 
 
 def test_upsert_keeps_newest_row(spark, scratch):
