@@ -204,6 +204,19 @@ def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         (F.col("has_letters") & (F.array_max("scores") > -NOISE_MARGIN)).alias("kept"))
 
 
+def without_noise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  declared_col: str | None = "lang", host_col: str | None = "source") -> DataFrame:
+    """The rows whose text is in a language, with all their columns.
+
+    Rows are told apart by id and text, so an id that also stands for noise keeps its other texts.
+    """
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    judged = identify(docs.select(row.alias("_row"), text_col, *filter(None, (declared_col, host_col))),
+                      "_row", text_col, declared_col, host_col)
+    rejected = staged(judged.where("not kept").select(F.col("_row").alias("_rejected")).distinct(), "rejected")
+    return docs.join(rejected, row.eqNullSafe(F.col("_rejected")), "left_anti")
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, and whether its text is in a language at all."""
     return identify(spark.read.parquet(table_path(root, "documents")))

@@ -226,11 +226,15 @@ def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without near copies: of each class, the document whose id names it.
 
-    Rows that are equal in id and text count as one.
+    Rows are told apart by id and text, so that an id which stands for several texts keeps
+    only those that head a class; rows equal in both count as one.
     """
-    kept = (classify(docs, id_col, text_col).where(F.col(id_col).eqNullSafe(F.col("class_id")))
-            .select(F.col(id_col).alias("_kept_id")).distinct())
-    return (docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id")), "left_semi")
+    # A null id comes last, so that it heads a class only where no other id can.
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                   F.xxhash64(text_col).alias("text"))
+    kept = (classify(docs.select(row.alias("_row"), text_col), "_row", text_col)
+            .where("_row = class_id").select(F.col("_row").alias("_kept")).distinct())
+    return (docs.join(kept, row.eqNullSafe(F.col("_kept")), "left_semi")
             .dropDuplicates([id_col, text_col]))
 
 

@@ -26,3 +26,10 @@ def test_tables_without_rows_or_declarations(spark):
     assert language_id.identify(_docs(spark, [])).count() == 0
     rows = language_id.identify(_docs(spark, [(1, "text", None, None), (2, None, None, None)]))
     assert {r.doc_id: r.kept for r in rows.collect()} == {1: True, 2: False}
+
+
+def test_noise_goes_and_the_other_texts_of_its_id_stay(spark):
+    rows = [(1, EN, "en", "a"), (1, "12 34", "en", "a"), (None, EN, "en", None), (None, None, "en", None),
+            (2, EN, "en", "a"), (2, EN, "en", "a")]
+    kept = language_id.without_noise(_docs(spark, rows))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[i] for i in (0, 2, 4, 5)], key=str)

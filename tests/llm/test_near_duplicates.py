@@ -69,5 +69,14 @@ def test_rows_that_repeat_an_id_are_documents_of_their_own(spark):
     assert rows == sorted([(1, 1, 2), (1, 1, 2), (1, 1, 2), (2, 1, 2), (3, 1, 2), (None, 1, 2)], key=str)
 
 
+def test_one_copy_stays_where_ids_repeat_or_are_null(spark):
+    one, two, other = (" ".join(prose(40)) for _ in range(3))
+    docs = [(1, one), (2, two), (2, one + " end"), (3, other), (3, other + " end"), (None, two + " end"),
+            (None, None), (4, None)]
+    kept = near_duplicates.keep_one(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert len(kept) == 5
+    assert {(1, one), (2, two), (None, None), (4, None)} < set(map(tuple, kept))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicates.classify(spark.createDataFrame([], "doc_id long, text string")).count() == 0
