@@ -17,9 +17,7 @@ from gristmill.sources.tables import table_path
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in no language: empty ones, numbers only, noise."""
-    judged = language_id.identify(docs)
-    rejected = staged(judged.where("not kept").select(F.col("doc_id").alias("_rejected")).distinct(), "rejected")
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
+    return language_id.without_noise(docs)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
