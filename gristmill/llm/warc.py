@@ -1,7 +1,8 @@
 """Web archives: a deterministic sharded WARC writer, and its reader.
 
-Records are cut into shards by id ranges, sorted, compressed one by one and rolled into a new
-file once a file reaches its size. A file is written under a temporary name and renamed when it
+Records are cut into shards by id ranges and sorted there by Spark. A task streams its shard
+record by record into a file and starts the next one once a file reaches its compressed size, so
+a shard may be larger than memory. A file is written under a temporary name and renamed when it
 is whole; the manifest, a Parquet table that Spark commits last, lists the files that count.
 A task that runs again writes the same bytes under the same names.
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,15 +31,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.llm.staging import staged
+from gristmill.llm.textarrays import blocks
 from gristmill.session import work_path
 from gristmill.sources.tables import table_path
 
 #: Payloads from this size on are stored once.
 REVISIT_BYTES = 1000
-#: Payload bytes of a shard, on average.
-SHARD_BYTES = 16 << 20
+#: A table of n times as many payload bytes has the square root of n shards, so both their number
+#: and their size stay workable: 9 shards of 16 MB, or 7,000 of 14 GB for 100 TB.
+SHARD_UNIT = 2 << 20
 #: A file is closed once it holds this many compressed bytes.
-FILE_BYTES = 64 << 20
+FILE_BYTES = 256 << 20
 LEVEL = 4
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -65,14 +69,14 @@ def record(page: int | None, url: str | None, payload: bytes, refers_to: int | N
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def _boundaries(pages: DataFrame, shard_bytes: int) -> np.ndarray:
-    """Ids that cut the table into ranges of about ``shard_bytes`` of payload.
+def _boundaries(pages: DataFrame, shard_unit: int) -> np.ndarray:
+    """Ids that cut the table into ranges of about equal payload.
 
     The ids come from a hash-chosen sample of about eight for each shard, so that equal tables
     are cut alike. Only these ids reach the driver.
     """
     total = pages.agg(F.sum(F.octet_length("payload")).alias("bytes"), F.count("*").alias("n")).first()
-    shards = -(-(total["bytes"] or 0) // shard_bytes)
+    shards = math.ceil(math.sqrt((total["bytes"] or 0) / shard_unit))
     if shards < 2:
         return np.zeros(0, dtype=np.int64)
     every = max(1, total["n"] // (8 * shards))
@@ -81,17 +85,45 @@ def _boundaries(pages: DataFrame, shard_bytes: int) -> np.ndarray:
     return ids[:: max(1, len(ids) // shards)][1:]
 
 
+class ArchiveFile:
+    """A WARC file in the making, under a temporary name until it is closed."""
+
+    def __init__(self, folder: str, shard: int, number: int):
+        self.target, self.base = fs.FileSystem.from_uri(folder)
+        self.target.create_dir(self.base, recursive=True)
+        self.shard, self.number = shard, number
+        self.name = f"shard-{shard:08d}-{number:05d}.warc.gz"
+        self.unfinished = f"{self.base}/.{self.name}.{uuid.uuid4().hex}"
+        self.out = self.target.open_output_stream(self.unfinished, compression=None)
+        self.records, self.size, self.digest = 0, 0, hashlib.sha1()
+
+    def add(self, content: bytes) -> None:
+        press = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
+        member = press.compress(content) + press.flush()
+        self.out.write(member)
+        self.digest.update(member)
+        self.records += 1
+        self.size += len(member)
+
+    def close(self) -> pa.RecordBatch:
+        """Give the file its name, and return its row of the manifest."""
+        self.out.close()
+        self.target.move(self.unfinished, f"{self.base}/{self.name}")
+        return pa.record_batch([[self.name], [self.records], [self.size], [self.digest.hexdigest()]],
+                               names=["file", "records", "bytes", "sha1"])
+
+
 def write(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
           payload_col: str = "html", date: str = "2024-01-01T00:00:00Z",
-          shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES) -> DataFrame:
+          shard_unit: int = SHARD_UNIT, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write the table as WARC files in ``folder`` and return the manifest: (file, records,
     bytes, sha1). Ids are integers. The folder is one that all executors share."""
     source = pages.select(F.col(id_col).cast("long").alias("id"),
                           F.col(url_col).cast("string").alias("url"),
                           F.coalesce(F.col(payload_col).cast("string"), F.lit("")).alias("payload"))
-    cuts = _boundaries(source, shard_bytes)
+    cuts = _boundaries(source, shard_unit)
 
-    @F.pandas_udf("long")
+    @F.pandas_udf("int")
     def shard_of(ids: pd.Series) -> pd.Series:
         return pd.Series(np.where(ids.isna(), 0, np.searchsorted(cuts, ids.fillna(0), "right")))
 
@@ -99,49 +131,35 @@ def write(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str =
                      .where(F.octet_length("payload") >= REVISIT_BYTES), "payload-digests")
     stored = (digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
-    revisits = (digests.join(stored, "digest").where("id < refers_to")
-                .select("id", "digest", "refers_to").withColumn("shard", shard_of("id")))
-
-    def write_shard(records: pa.Table, revisits: pa.Table) -> pa.Table:
-        target, base = fs.FileSystem.from_uri(folder)
-        target.create_dir(base, recursive=True)
-        refers = {(i, d): r for i, d, r in zip(*(revisits.column(c).to_pylist()
-                                                for c in ("id", "digest", "refers_to")))}
-        records = records.sort_by([("id", "ascending"), ("url", "ascending"),
-                                   ("payload", "ascending")])
-        files, members, size = [], [], 0
-
-        def roll() -> None:
-            nonlocal members, size
-            shard = records.column("shard")[0].as_py()
-            name = f"shard-{shard:08d}-{len(files):05d}.warc.gz"
-            content = b"".join(members)
-            unfinished = f"{base}/.{name}.{uuid.uuid4().hex}"
-            with target.open_output_stream(unfinished, compression=None) as out:
-                out.write(content)
-            target.move(unfinished, f"{base}/{name}")
-            files.append((name, len(members), len(content), hashlib.sha1(content).hexdigest()))
-            members, size = [], 0
-
-        for batch in records.to_batches(max_chunksize=256):
-            for page, url, payload in zip(*(batch.column(c).to_pylist()
-                                            for c in ("id", "url", "payload"))):
-                payload = payload.encode()
-                other = refers.get((page, hashlib.sha1(payload).hexdigest())) if refers else None
-                press = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
-                members.append(press.compress(record(page, url, payload, other, date)) + press.flush())
-                size += len(members[-1])
-                if size >= file_bytes:
-                    roll()
-        if members:
-            roll()
-        return pa.table(list(map(pa.array, zip(*files))) or [[]] * 4,
-                        names=["file", "records", "bytes", "sha1"])
-
-    shards = max(1, len(cuts) + 1)
-    manifest = (source.withColumn("shard", shard_of("id")).repartition(shards, "shard")
-                .groupBy("shard").cogroup(revisits.repartition(shards, "shard").groupBy("shard"))
-                .applyInArrow(write_shard, "file string, records long, bytes long, sha1 string"))
+    revisits = (digests.join(stored, "digest")
+                .where("refers_to is not null and (id is null or id < refers_to)").distinct())
+    # A revisit travels as a row without payload, sorted ahead of the records of its id.
+    rows = source.unionByName(revisits, allowMissingColumns=True).withColumn("shard", shard_of("id"))
+    ordered = (rows.repartitionById(len(cuts) + 1, "shard")
+               .sortWithinPartitions("shard", "id", F.col("payload").isNotNull(), "url", "payload"))
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, current, refers = None, None, {}
+        for block in blocks(batches, "payload"):
+            for shard, page, url, payload, digest, refers_to in zip(*(
+                    block.column(c).to_pylist()
+                    for c in ("shard", "id", "url", "payload", "digest", "refers_to"))):
+                if page != current:
+                    current, refers = page, {}
+                if payload is None:
+                    refers[digest] = refers_to
+                    continue
+                if file and (file.shard != shard or file.size >= file_bytes):
+                    yield file.close()
+                    file = ArchiveFile(folder, shard, file.number + 1 if file.shard == shard else 0)
+                file = file or ArchiveFile(folder, shard, 0)
+                content = payload.encode()
+                other = refers.get(hashlib.sha1(content).hexdigest()) if refers else None
+                file.add(record(page, url, content, other, date))
+        if file:
+            yield file.close()
+
+    manifest = ordered.mapInArrow(write_files, "file string, records long, bytes long, sha1 string")
     manifest.write.parquet(f"{folder}/manifest")
     return manifest.sparkSession.read.parquet(f"{folder}/manifest")
 

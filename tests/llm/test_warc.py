@@ -14,7 +14,7 @@ PAGES = [(1, "http://a.org/1", LONG), (2, None, LONG), (3, "http://a.org/3 x\n",
 def _write(spark, folder, parts):
     df = spark.createDataFrame([(*p, "x") for p in PAGES],
                                "page_id long, url string, html string, shard string")
-    return warc.write(df.repartition(parts), folder, shard_bytes=4000, file_bytes=300)
+    return warc.write(df.repartition(parts), folder, shard_unit=1000, file_bytes=300)
 
 
 def test_round_trip_with_revisits_and_equal_files_each_time(spark, scratch):
@@ -35,6 +35,17 @@ def test_round_trip_with_revisits_and_equal_files_each_time(spark, scratch):
     assert not list(Path(scratch, "a").glob(".shard*.warc.gz.????????????????????????????????"))
 
 
+def test_rows_that_repeat_an_id_or_have_none_are_written_each(spark, scratch):
+    pages = [(1, "a", LONG), (1, "a", LONG), (1, "b", "short"), (None, "c", LONG), (None, None, None), (2, "d", LONG)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    manifest = warc.write(df, f"file://{scratch}/d", shard_unit=100)
+    rows = [(r.page_id, r.url, r.record_type, r.refers_to) for r in
+            warc.read(manifest, f"file://{scratch}/d").collect()]
+    assert sorted(rows, key=str) == sorted([
+        (1, "a", "revisit", 2), (1, "a", "revisit", 2), (1, "b", "response", None), (2, "d", "response", None),
+        (None, "c", "revisit", 2), (None, None, "response", None)], key=str)
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, scratch):
     df = spark.createDataFrame([], "page_id long, url string, html string")
     manifest = warc.write(df, f"file://{scratch}/c")
