@@ -36,6 +36,8 @@ SIMILARITY = 0.8
 RECALL = 0.9999
 #: Texts compared with each other in one task, at most twice as many between two blocks.
 BLOCK = 512
+#: Bytes of such texts, on average; clusters of long texts are cut into smaller blocks.
+BLOCK_BYTES = 32 << 20
 
 
 def bands_and_rows(similarity: float, recall: float, rows: int = 5) -> tuple[int, int]:
@@ -52,12 +54,13 @@ def _keys(words: Words) -> list[bytes | None]:
 
 
 def signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
-    """Each document's text key and band hashes: (id, node, bands)."""
+    """Each document's text key, length in bytes and band hashes: (id, node, n_bytes, bands)."""
     factors = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            words = Words(*utf8_bytes(block.column("text")), folded=True)
+            data, edges = utf8_bytes(block.column("text"))
+            words = Words(data, edges, folded=True)
             grams, offsets = ngrams(words, NGRAM)
             held = np.flatnonzero(words.counts)
             found = np.zeros((block.num_rows, bands), dtype=np.uint64)
@@ -66,11 +69,12 @@ def signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
                 found[held, i // rows] = mix(found[held, i // rows] + least)
             lists = pa.ListArray.from_arrays(np.arange(0, found.size + 1, bands, dtype=np.int32),
                                              pa.array(found.ravel().view(np.int64)))
-            yield pa.record_batch([block.column("id"), pa.array(_keys(words), pa.binary()), lists],
-                                  names=["id", "node", "bands"])
+            yield pa.record_batch([block.column("id"), pa.array(_keys(words), pa.binary()),
+                                   pa.array(np.diff(edges)), lists],
+                                  names=["id", "node", "n_bytes", "bands"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, node binary, bands array<long>")
+    return docs.mapInArrow(run, f"id {kind}, node binary, n_bytes long, bands array<long>")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -146,13 +150,12 @@ def _roots(linked: np.ndarray) -> np.ndarray:
 def verify(members: DataFrame, similarity: float, tasks: int) -> DataFrame:
     """Compare all texts of each cluster: (node, root, links), a row for each task a text is in.
 
-    ``members`` has (root, node, copies, size, text): the cluster and its number of texts.
+    ``members`` has (root, node, copies, cuts, text): the cluster and its number of blocks.
     """
-    cuts = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
     # Small clusters share a task; a large one has a task for each pair of its blocks.
-    pairs = (members.withColumn("cuts", cuts).withColumn("block", own).withColumn("other", other)
+    pairs = (members.withColumn("block", own).withColumn("other", other)
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
              .withColumn("task", F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("root"), F.lit(tasks)))
                          .otherwise(F.xxhash64("root", "low", "high"))))
@@ -193,18 +196,21 @@ def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = staged(signatures(source, *bands_and_rows(similarity, recall)), "signatures")
     nodes = (signed.where("node is not null").groupBy("node")
-             .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")))
+             .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"),
+                  F.max("n_bytes").alias("n_bytes"), F.first("bands").alias("bands")))
     banded = nodes.select("node", F.posexplode("bands").alias("band", "hash")) \
         .select("node", F.xxhash64("band", "hash").alias("bucket"))
     hubs = (banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
             .where("n > 1").drop("n"))
     clusters = components(banded.join(hubs, "bucket").where("node != hub")
                           .select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    sizes = clusters.groupBy("root").agg(F.count("*").alias("size"))
-    members = staged(clusters.join(sizes, "root").join(nodes.drop("bands"), "node"), "members")
-    tasks = max(1, members.count() // BLOCK)
+    members = staged(clusters.join(nodes.drop("bands"), "node"), "members")
+    blocks_needed = F.greatest(F.count("*") / BLOCK, F.sum("n_bytes") / BLOCK_BYTES)
+    tasks = math.ceil(members.agg(blocks_needed).first()[0] or 1)
+    cuts = members.groupBy("root").agg(F.ceil(blocks_needed).cast("int").alias("cuts"))
+    members = members.drop("n_bytes").join(cuts, "root")
     # A node's text is read once, from the document with its smallest id.
-    texts = (members.join(signed.drop("bands"), "node").where(F.col("id").eqNullSafe(F.col("first_id")))
+    texts = (members.join(signed.select("id", "node"), "node").where(F.col("id").eqNullSafe(F.col("first_id")))
              .dropDuplicates(["node"]))
     read = source.withColumn("key", F.coalesce(F.col("id").cast("string"), F.lit("")))
     named = texts.drop("id").withColumn("key", F.coalesce(F.col("first_id").cast("string"), F.lit("")))
@@ -212,12 +218,12 @@ def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     compared = staged(verify(with_text, similarity, tasks), "links")
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     classes = components(compared.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    graded = (nodes.drop("bands").join(links, "node", "left").join(classes, "node", "left")
+    graded = (nodes.drop("bands", "n_bytes").join(links, "node", "left").join(classes, "node", "left")
               .withColumn("root", F.coalesce("root", "node"))
               .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1))
     smallest = graded.groupBy("root").agg(F.min("first_id").alias("class_id"))
     result = graded.join(smallest, "root").select("node", "class_id", "n_links")
-    return (signed.drop("bands").join(result, "node", "left")
+    return (signed.select("id", "node").join(result, "node", "left")
             .select(F.col("id").alias(id_col),
                     F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))

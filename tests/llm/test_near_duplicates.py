@@ -44,9 +44,9 @@ def plain(docs):
     return out
 
 
-@pytest.mark.parametrize("block", [512, 3])
-def test_classes_and_links_equal_comparing_all_pairs(spark, monkeypatch, block):
-    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+@pytest.mark.parametrize("name, block", [("BLOCK", 512), ("BLOCK", 3), ("BLOCK_BYTES", 2000)])
+def test_classes_and_links_equal_comparing_all_pairs(spark, monkeypatch, name, block):
+    monkeypatch.setattr(near_duplicates, name, block)
     docs = _docs()
     df = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, node int")
     rows = near_duplicates.classify(df).collect()
