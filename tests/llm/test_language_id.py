@@ -1,3 +1,6 @@
+import random
+import string
+
 from gristmill.llm import language_id
 
 # Sentences made up for the test.
@@ -19,7 +22,25 @@ def test_text_wins_over_a_wrong_declaration_and_priors_settle_short_texts(spark)
     assert len(got) == len(rows)
     assert all(got[i].language == "en" and got[100 + i].language == "de" for i in range(30))
     assert [got[i].language for i in (200, 201, 202, 207)] == ["de", "de", "en", "en"]
-    assert [i for i in got if not got[i].kept] == [203, 204, 205, 206]
+    assert [i for i in got if not got[i].kept] == [203, 204, 205]
+    assert got[206].language is None
+
+
+def test_rare_and_undeclared_languages_are_kept_and_noise_is_not(spark):
+    russian = "дети играют в саду каждый день вместе со своими друзьями и читают книги у дома "
+    greek = "τα παιδιά παίζουν στον κήπο κάθε μέρα μαζί με τους φίλους τους "
+    finnish = "lapset leikkivät puutarhassa joka päivä ystäviensä kanssa ja lukevat kirjoja talon luona "
+    pick = random.Random(1)
+    noise = lambda: " ".join("".join(pick.choices(string.ascii_lowercase, k=7)) for _ in range(60))
+    rows = [(i, EN * 2, "en", "a.uk") for i in range(3000)]
+    rows += [(4000 + i, russian * 3, "ru", "c.ru") for i in range(4)] + [(4004, russian, None, None)]
+    rows += [(5000, greek * 3, None, "a.uk"), (5001, finnish * 3, None, "a.uk")]
+    rows += [(6000, noise(), "en", "a.uk"), (6001, noise(), None, None), (6002, noise(), "zz", None),
+             (6003, "😀 😀 " * 40, None, None)]
+    got = {r.doc_id: r for r in language_id.identify(_docs(spark, rows)).where("doc_id >= 4000").collect()}
+    assert [got[i].language for i in range(4000, 4005)] == ["ru"] * 5
+    assert got[5000].language is None
+    assert [i for i in sorted(got) if not got[i].kept] == [6000, 6001, 6002, 6003]
 
 
 def test_tables_without_rows_or_declarations(spark):
