@@ -1,6 +1,7 @@
 """Text quality from compression: does a text compress better beside good or bad examples?
 
-Two zstandard dictionaries hold labelled text, one good and one bad. Each text is compressed
+Two zstandard dictionaries hold labelled texts, one good and one bad: whole texts, and of very long
+ones pieces from all over them, up to half a megabyte each. Each text is compressed
 with both, in short pieces, so that it gains from the dictionaries and not from its own earlier
 text. The difference of the two sizes over their sum tells which examples it resembles, and
 their sum over its length tells repetition. A logistic curve of the two, fitted on labelled texts
@@ -26,9 +27,13 @@ from gristmill.sources.tables import table_path
 
 #: Labelled texts of each class that the fit reads, chosen by a hash of their id.
 SAMPLE_ROWS = 1500
-#: Bytes of labelled text in each dictionary.
-DICTIONARY_BYTES = 128 << 10
+#: Bytes of labelled text in each dictionary, at most.
+DICTIONARY_BYTES = 512 << 10
+#: Texts that a dictionary has room for, however long they are.
+LEAST_TEXTS = 16
 LEVEL = 3
+#: Size of the compressor's search tables, as a power of two: one entry for each dictionary byte and more.
+SEARCH_BITS = 20
 #: Bytes compressed at a time.
 PIECE = 512
 #: Every fifth document, by a hash of its id, is held out from the fit.
@@ -47,12 +52,33 @@ def held_out(id_col: str = "doc_id"):
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % FOLDS == 0
 
 
+def _examples(texts: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
+    """The texts in their order, as many as fit into ``size`` bytes.
+
+    A text that would leave no room for others gives pieces spread evenly from its start to its end.
+    """
+    most = size // min(len(texts), LEAST_TEXTS) - 1
+    out, room = [], size
+    for text in texts:
+        if len(text) > most:
+            n = max(2, most // PIECE)
+            starts = np.linspace(0, len(text) - most // n, n).astype(int)
+            text = b"".join(text[i:i + most // n] for i in starts)
+        room -= len(text) + 1
+        if room < 0:
+            break
+        out.append(text)
+    return b"\n".join(out)
+
+
 def _compressors(good: bytes, bad: bytes) -> list[zstandard.ZstdCompressor]:
     out = []
     for content in (good, bad):
         known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        known.precompute_compress(level=LEVEL)
-        out.append(zstandard.ZstdCompressor(dict_data=known, write_content_size=False))
+        how = zstandard.ZstdCompressionParameters.from_level(
+            LEVEL, dict_size=len(content), hash_log=SEARCH_BITS, chain_log=SEARCH_BITS, write_content_size=False)
+        known.precompute_compress(compression_params=how)
+        out.append(zstandard.ZstdCompressor(dict_data=known, compression_params=how))
     return out
 
 
@@ -90,7 +116,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> M
     has (id, label), the label being 0 or 1.
 
     The sample is drawn from the labels, so only its texts leave the scan. Half of each class
-    fills its dictionary, the other half calibrates the score. The curve's intercept is set for
+    is for its dictionary, the other half calibrates the score. The curve's intercept is set for
     the classes' true shares, not those of the sample.
     """
     usable = labels.where(F.col("label").isin(0, 1)).select("id", "label", F.xxhash64(
@@ -105,12 +131,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> M
              for label in (0, 1)}
     if not texts[0] or not texts[1]:
         return Model(b"", b"", (0.0, 0.0, 0.0))
-    contents = {}
-    for label, found in texts.items():
-        # Equal shares of many texts say more about a class than a few long ones.
-        half = found[::2]
-        share = max(1, DICTIONARY_BYTES // len(half))
-        contents[label] = b"\n".join(t[:share] for t in half)[-DICTIONARY_BYTES:]
+    contents = {label: _examples(found[::2]) for label, found in texts.items()}
     compressors = _compressors(contents[1], contents[0])
     rest = {label: found[1::2] or found for label, found in texts.items()}
     x = np.array([_features(t, compressors) for label in (0, 1) for t in rest[label]])

@@ -25,6 +25,27 @@ def test_held_out_texts_are_told_apart(spark):
     assert got[900] == got[901]
 
 
+def test_what_marks_a_text_after_its_opening_is_learnt(spark):
+    def text(i):
+        opening = " ".join(random.Random(1000 + i).choices(WORDS, k=700))
+        return opening + " " + _text(i, i % 2 > 0) * 3
+
+    rows = [(i, text(i), i % 2) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, text string, label int")
+    model = quality.fit(df, df.where("id < 200"))
+    assert b"!!" in model.bad and b"!!" not in model.good
+    got = {r.id: r.score for r in quality.score(df.where("id >= 200"), model, id_col="id").collect()}
+    assert sum((got[i] >= 0.5) == bool(i % 2) for i in got) >= 90
+
+
+def test_long_texts_give_pieces_from_start_to_end():
+    long = b"".join(b"%07d " % i for i in range(20000))
+    held = quality._examples([long, b"short", long], size=30000)
+    assert len(held) <= 30000 and b"\nshort\n" in held
+    assert held.startswith(long[:100]) and held.endswith(long[-100:])
+    assert quality._examples([b"one", b"two"]) == b"one\ntwo"
+
+
 def test_without_both_labels_every_score_is_even(spark):
     df = spark.createDataFrame([(1, "text", 1)], "id long, text string, label int")
     model = quality.fit(df, df)
