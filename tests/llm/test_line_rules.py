@@ -51,6 +51,23 @@ def test_copies_of_one_text_do_not_make_it_boilerplate(spark):
     assert all(r.kept for r in line_rules.judge(docs, line_limit=4).collect())
 
 
+def test_lines_above_a_share_of_the_host_leave_the_text(spark):
+    own = lambda d: " ".join(f"w{d}x{i}" for i in range(60))
+    text = lambda d: "\n".join(["Home | About"] * (d < 30) + [own(d), "}", ""] + ["Rare line"] * (d < 12) + ["end" + str(d)])
+    docs = spark.createDataFrame([(d, text(d), "a") for d in range(400)], "doc_id long, text string, source string")
+    rows = {r.doc_id: r for r in line_rules.judge(docs).collect()}
+    assert all(rows[d].text == text(d).replace("Home | About\n", "") and rows[d].kept for d in range(400))
+    assert [rows[d].n_boilerplate_words for d in (0, 29, 30)] == [3, 3, 0]
+
+
+def test_one_of_many_near_copies_stays_whole(spark):
+    story = "\n".join(" ".join(f"s{k}x{i}" for i in range(20)) for k in range(5))
+    docs = spark.createDataFrame([(d, f"{story}\nvisit {d}", "a") for d in range(200)],
+                                 "doc_id long, text string, source string")
+    kept = [r for r in line_rules.judge(docs).collect() if r.kept]
+    assert [(r.doc_id, r.text) for r in kept] == [(0, f"{story}\nvisit 0")]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert line_rules.judge(docs).count() == 0
