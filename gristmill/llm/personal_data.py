@@ -2,12 +2,13 @@
 
 Four kinds are found by pattern and checked by rule: e-mail addresses, IP addresses, payment
 cards (Luhn's check digit) and telephone numbers. Secrets such as access keys and passwords have
-no fixed form. Every long run that mixes letters and digits is a candidate, and four labelers
-vote on it: two patterns (a known key prefix, a hexadecimal string), a gazetteer of words that
+no fixed form. Every long run of key characters that mixes letters and digits is a candidate, and so
+is a shorter one, with any punctuation inside, after a word that announces a secret or after an
+assignment. Four labelers vote on each: two patterns (a known key prefix, a hexadecimal string), a gazetteer of words that
 announce a secret, and the punctuation of an assignment before it. Expectation-maximisation over
 the counts of the 16 vote patterns estimates how far each labeler can be trusted. The resulting
 probabilities label the candidates, and a naive Bayes classifier of their form, trained on those
-labels, decides together with the votes.
+labels, decides together with the votes. A known key prefix settles it alone.
 
 All scanning is done by SQL functions, each pattern once per text and only in texts that hold
 one of its characters. The driver sees one row for each vote pattern and form.
@@ -29,6 +30,17 @@ from gristmill.sources.tables import table_path
 
 KINDS = ["email", "ip", "card", "phone"]
 
+#: Words that announce a secret, and what may stand between them and it.
+ANNOUNCED = r"(?i:passw|pwd|secret|token|api.?key|credential|auth(?!ors?\b))[^\n]{0,12}"
+#: A value of four characters or more, up to a space or quote and without the sentence's punctuation. It
+#: has a letter, and a digit or punctuation inside, and is not itself a name that gets a value.
+_VALUE = (r"(?<=[\s=:\"'])(?=[A-Za-z]*+[^\sA-Za-z\"'<>])(?![A-Za-z_.-]++[=:])"
+          r"(?:(?<=[=:]\s{0,3}[\"']?)|(?<=" + ANNOUNCED + r"))"
+          r"(?=[^\s\"'<>]{0,127}[A-Za-z])"
+          r"(?=[^\s\"'<>]{0,127}(?:[0-9]|[\p{Punct}&&[^\"'<>]][A-Za-z0-9]))"
+          r"[^\s\"'<>]{4,}(?<![.,;:)\]}])")
+_KEY = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+"
+
 # Possessive quantifiers and look-behinds keep the matches and spare the retries, which take
 # quadratic time in long runs of letters or digits.
 PATTERNS = {
@@ -36,15 +48,16 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+",
+    "secret": f"{_VALUE}|{_KEY}",
 }
 #: A text without this has no match.
 HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+", "secret": None}
 
 LABELERS = {
-    "prefix": r"^(AKIA|ASIA|AIza|ghp|xox|sk|pk)",
+    "prefix": r"^(?:A[KS]IA[A-Z0-9]{16}|AIza[A-Za-z0-9_-]{16}|gh[opusr]_[A-Za-z0-9]{16}|github_pat_|xox[a-z]-[0-9]"
+              r"|[prs]k[_-].*[A-Za-z0-9]{16})",
     "hexadecimal": r"^(?:[0-9a-f]+|[0-9A-F]+)$",
-    "gazetteer": r"(?i)(passw|pwd|secret|token|api.?key|credential|auth)[^\n]{0,12}$",
+    "gazetteer": ANNOUNCED + "$",
     "assignment": r"[=:]\s*[\"']?$",
 }
 #: Characters before a candidate that the context labelers read.
@@ -64,7 +77,7 @@ def _has_digit(text: Column) -> Column:
 def _cut(kind: str) -> tuple[Column, Column]:
     """The matches of a kind, and the pieces of text before, between and after them."""
     pattern = F.lit(PATTERNS[kind])
-    likely = F.col("has_digit") if kind != "email" else F.lit(True)
+    likely = F.col("has_digit") if kind not in ("email", "secret") else F.lit(True)
     if HINTS[kind]:
         likely = likely & F.contains(F.col("text"), F.lit(HINTS[kind]))
     found = F.when(likely, F.regexp_extract_all("text", pattern, F.lit(0)))
@@ -207,7 +220,9 @@ def _lookup(values: dict[int, float], key: Column) -> Column:
 
 def secrets(model: SecretModel, candidates: str = "candidates") -> Column:
     """The candidates that the classifier takes for secrets, as (kind, start, end)."""
-    sure = lambda c: _lookup(model.votes, c["votes"]) + _lookup(model.forms, c["form"]) > 0
+    prefix = 1 << list(LABELERS).index("prefix")
+    sure = lambda c: ((c["votes"].bitwiseAND(prefix) > 0)
+                      | (_lookup(model.votes, c["votes"]) + _lookup(model.forms, c["form"]) > 0))
     return F.transform(F.filter(candidates, sure), lambda c: F.struct(
         F.lit("secret").alias("kind"), c["start"], c["end"]))
 

@@ -49,6 +49,24 @@ def test_secrets_are_learnt_without_labels(spark):
     assert all(got[i] and not got[100 + i] for i in range(60))
 
 
+def test_short_passwords_and_prefixed_keys_are_found_whole(spark):
+    # Passwords and keys made up for the test.
+    make = lambda i: f"c{i * 7919:08x}{i * 104729:08x}ab1{i % 10}"
+    rows = [(i, f'set token = "{make(i)}" now') for i in range(60)]
+    rows += [(100 + i, f"see chapter{i}ofthelongbook here, at 10:30am or: 2nd floor") for i in range(60)]
+    keys = ["ghp_" + "a1B2c3D4e5" * 3, "xoxb-123456789012-abcDEF123ghi", "sk-" + "Zy9xW8vU7t" * 4,
+            "pk_live_" + "q1W2e3R4t5" * 2]
+    words = ["hunter2", "S3cr3t!pw#x", "correct-horse!battery", "Tr0ub4dor&3"]
+    rows += [(200 + i, f"we use {key} for it") for i, key in enumerate(keys)]
+    rows += [(300 + i, f"my password: {word}, as ever") for i, word in enumerate(words)]
+    rows += [(400, "the author wrote 12 well-known books"), (401, "!" * 30000), (402, "a=" * 20000)]
+    got = {r.doc_id: r.text for r in personal_data.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {got[i] for i in range(60)} == {'set token = "<secret>" now'}
+    assert {got[200 + i] for i in range(4)} == {"we use <secret> for it"}
+    assert {got[300 + i] for i in range(4)} == {"my password: <secret>, as ever"}
+    assert all(got[i] == text for i, text in rows if 100 <= i < 200 or i in (400, 401))
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     rows = [(1, "é mail a@b.com or +1 (555) 010-9999!", "en"), (2, None, "id"), (2, "clean", None), (2, "clean", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, id string")
