@@ -159,11 +159,13 @@ def text_scores(docs: DataFrame, model: Languages) -> DataFrame:
     ``languages`` are the indices of those that the priors can still choose, with the text's
     ``evidence`` for each and their ``shares`` by the text alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # A plain tuple, so that executors need no copy of the package.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = {code: i for i, code in enumerate(shared.value.codes)}
-        scorer = _Scorer(shared.value.counts)
+        codes, counts = shared.value
+        place = {code: i for i, code in enumerate(codes)}
+        scorer = _Scorer(counts)
         for block in blocks(batches):
             texts = block.column("text")
             grams, offsets = _trigrams(texts)
@@ -258,11 +260,11 @@ def without_noise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Rows are told apart by id and text, so an id that also stands for noise keeps its other texts.
     """
-    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    row = F.struct(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text"))
     judged = identify(docs.select(row.alias("_row"), text_col, *filter(None, (declared_col, host_col))),
                       "_row", text_col, declared_col, host_col)
     rejected = staged(judged.where("not kept").select(F.col("_row").alias("_rejected")).distinct(), "rejected")
-    return docs.join(rejected, row.eqNullSafe(F.col("_rejected")), "left_anti")
+    return docs.join(rejected, row.eqNullSafe(rejected["_rejected"]), "left_anti")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -236,11 +236,11 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     only those that head a class; rows equal in both count as one.
     """
     # A null id comes last, so that it heads a class only where no other id can.
-    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
-                   F.xxhash64(text_col).alias("text"))
+    row = F.struct(docs[id_col].isNull().alias("unnamed"), docs[id_col].alias("id"),
+                   F.xxhash64(docs[text_col]).alias("text"))
     kept = (classify(docs.select(row.alias("_row"), text_col), "_row", text_col)
             .where("_row = class_id").select(F.col("_row").alias("_kept")).distinct())
-    return (docs.join(kept, row.eqNullSafe(F.col("_kept")), "left_semi")
+    return (docs.join(kept, row.eqNullSafe(kept["_kept"]), "left_semi")
             .dropDuplicates([id_col, text_col]))
 
 

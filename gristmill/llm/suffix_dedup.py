@@ -384,7 +384,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         where, shard = where[gone], shard[gone]
         cut = np.flatnonzero(np.concatenate([[True], (np.diff(where) != 1) | (np.diff(shard) != 0)])) \
             if len(where) else np.zeros(0, dtype=np.int64)
-        stop = np.append(cut[1:], len(where)) - 1
+        stop = np.append(cut[1:], len(where))[:len(cut)] - 1
         low, high, shard = where[cut], where[stop] + LENGTH, shard[cut]
         order = np.argsort(shard, kind="stable")
         low, high, shard = low[order], high[order], shard[order]

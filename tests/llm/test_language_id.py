@@ -1,6 +1,8 @@
 import random
 import string
 
+from pyspark.sql import functions as F
+
 from gristmill.llm import language_id
 
 # Sentences made up for the test.
@@ -54,3 +56,8 @@ def test_noise_goes_and_the_other_texts_of_its_id_stay(spark):
             (2, EN, "en", "a"), (2, EN, "en", "a")]
     kept = language_id.without_noise(_docs(spark, rows))
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[i] for i in (0, 2, 4, 5)], key=str)
+
+
+def test_a_column_may_have_any_name(spark):
+    docs = _docs(spark, [(1, EN, "en", "a"), (2, "12 34", "en", "a")]).withColumn("_rejected", F.lit(5))
+    assert [(r.doc_id, r._rejected) for r in language_id.without_noise(docs).collect()] == [(1, 5)]

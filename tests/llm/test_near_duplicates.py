@@ -80,3 +80,8 @@ def test_one_copy_stays_where_ids_repeat_or_are_null(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicates.classify(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_column_may_have_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c", 5), (2, "A b c", 6)], "doc_id long, text string, _kept int")
+    assert [tuple(r) for r in near_duplicates.keep_one(docs).collect()] == [(1, "a b c", 5)]

@@ -49,6 +49,14 @@ def test_removal_equals_comparing_all_strings(spark, hot_shards):
     assert sorted((*r[:4], bytes(r[4])) for r in got.collect()) == plain(docs)
 
 
+@pytest.mark.parametrize("n", [2, 6, 30])
+def test_passages_too_short_to_go_stay(spark, n):
+    docs = [(i, f"{i} " * 9 + "the same forty bytes in every text, here" + f" {i}" * 9) for i in range(n)]
+    got = suffix_dedup.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"), shard_bytes=300)
+    assert sorted((*r[:4], bytes(r[4])) for r in got.collect()) == plain(docs)
+    assert all(r.n_removed == 0 for r in got.collect())
+
+
 def test_suffix_array_and_common_prefixes():
     data = np.frombuffer(b"abracadabra" * 9 + b"\0\0aab\0" + b"zab" * 40 + b"\0" * 20, dtype=np.uint8)
     order = suffix_dedup.suffix_array(data)
