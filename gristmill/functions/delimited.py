@@ -15,13 +15,11 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def split_fields(line: Column, sep: str = "|") -> Column:
-    """Fields of a line split at every ``sep``, with no quoting.
+    """Fields of a line split at every ``sep``, one character, with no quoting.
 
     Empty fields after the last non-empty one are dropped, so ``a|b||`` has two fields.
     """
-    esc = re.escape(sep)
-    trimmed = F.regexp_replace(line, rf"(?:{esc})+\z", "")
-    return F.split(trimmed, esc, -1)
+    return F.split(F.rtrim(line, F.lit(sep)), re.escape(sep), -1)
 
 
 def field(fields: Column, index: int) -> Column:

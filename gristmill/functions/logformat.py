@@ -5,9 +5,8 @@ A line is::
     client ident auth [dd/MMM/yyyy:HH:mm:ss +hhmm] "request" status bytes "referrer" "agent"
 
 All fields come from one match of an anchored pattern, so the parser runs in the JVM inside
-whole-stage code generation and Catalyst drops the fields a query does not use. Validity
-needs only the timestamp group: it is empty when the line does not match, and
-``try_to_timestamp`` rejects impossible calendar dates.
+whole-stage code generation. A line is valid if it matches and ``try_to_timestamp`` finds its
+date on the calendar.
 """
 
 from __future__ import annotations
@@ -48,58 +47,37 @@ GROUPS = {"client_ip": 1, "ident": 2, "auth": 3, "timestamp": 4, "request_text":
 
 
 _SEP = "\u0000"
-_JOINED = _SEP.join(f"${i}" for i in range(1, len(GROUPS) + 1))
 
 
 def _group(line: Column, name: str) -> Column:
     return F.regexp_extract(line, LINE_PATTERN, GROUPS[name])
 
 
-def log_groups(line: Column) -> Column:
-    """The nine groups of a line as an array; empty strings when the line
-    does not match.
+def _cut(text: Column, pattern: str, groups: list[int]) -> Column:
+    """Some groups of a pattern that matches the whole text, as an array from place 1 on, which has
+    nothing there without a match. Read it with ``F.get``.
 
-    ``regexp_replace`` rewrites a matching line into its groups joined by NUL and ``split``
-    cuts them apart, so a row costs two matches, one to test it and one to rewrite it, instead of
-    one for each field. A line
-    that itself holds a NUL takes ``regexp_extract`` per group instead. Project this as its
-    own column so that it is evaluated once per row.
+    ``regexp_replace`` rewrites a matching text into its groups joined by NUL and ``split`` cuts
+    them apart: one match, however many groups are wanted. A text that doesn't match stays as it
+    is and has no NUL to be cut at. One that holds a NUL itself takes a match for each group.
     """
-    parts = F.split(F.regexp_replace(line, LINE_PATTERN + "(?s:.*)", _JOINED), _SEP, -1)
-    clean = line.rlike(LINE_PATTERN) & ~line.contains(_SEP)
-    return F.when(clean, parts).otherwise(F.array(*[_group(line, n) for n in GROUPS]))
+    # A first, empty group tells a match from a text that stayed as it is.
+    joined = _SEP + _SEP.join(f"${i}" for i in groups)
+    parts = F.split(F.regexp_replace(text, pattern, joined), _SEP, -1)
+    single = F.when(text.rlike(pattern), F.array(
+        F.lit(""), *[F.regexp_extract(text, pattern, i) for i in groups]))
+    return F.when(text.contains(_SEP), single).otherwise(parts)
+
+
+def log_groups(line: Column, names: list[str]) -> Column:
+    """The named groups of a line as an array from place 1 on; nothing there if it doesn't match."""
+    return _cut(line, LINE_PATTERN + "(?s:.*)", [GROUPS[n] for n in names])
 
 
 def request_groups(request_text: Column) -> Column:
-    """(verb, target, version) of a parsed request as an array, or null when the request is
-    not ``VERB target [HTTP/version]``; projected as its own column."""
-    parts = F.split(F.regexp_replace(request_text, REQUEST_PATTERN, "$1\u0000$2\u0000$3"),
-                    _SEP, -1)
-    extracted = F.array(*[F.regexp_extract(request_text, REQUEST_PATTERN, i) for i in (1, 2, 3)])
-    return F.when(request_text.rlike(REQUEST_PATTERN),
-                  F.when(request_text.contains(_SEP), extracted).otherwise(parts))
-
-
-def fields_from_groups(g: Column, r: Column) -> dict[str, Column]:
-    """Typed columns of the log schema from :func:`log_groups` ``g`` and
-    :func:`request_groups` ``r`` of ``g``'s request text."""
-    def at(name: str) -> Column:
-        return g[GROUPS[name] - 1]
-    bytes_text = at("bytes")
-    return {
-        "client_ip": at("client_ip"),
-        "ident": at("ident"),
-        "auth": at("auth"),
-        "ts": F.try_to_timestamp(at("timestamp"), F.lit(TIMESTAMP_FORMAT)),
-        "verb": r[0],
-        "request": r[1],
-        "http_version": F.nullif(r[2], F.lit("")),
-        "raw_request": F.when(r.isNull(), at("request_text")),
-        "status": at("status").try_cast("int"),
-        "bytes": F.when(bytes_text != "-", bytes_text.try_cast("bigint")),
-        "referrer": at("referrer"),
-        "agent": at("agent"),
-    }
+    """(verb, target, version) of a request as an array from place 1 on; nothing there if it isn't
+    ``VERB target [HTTP/version]``."""
+    return _cut(request_text, REQUEST_PATTERN, [1, 2, 3])
 
 
 #: The line group each typed column is read from.
@@ -108,40 +86,35 @@ COLUMN_GROUPS = {"client_ip": "client_ip", "ident": "ident", "auth": "auth", "ts
                  "http_version": "request_text", "raw_request": "request_text",
                  "status": "status", "bytes": "bytes", "referrer": "referrer", "agent": "agent"}
 
-
-def direct_fields(line: Column, columns: list[str]) -> dict[str, Column]:
-    """Typed ``columns`` (and ``ts``) with one ``regexp_extract`` per group used; cheaper
-    than :func:`log_groups` when a query reads a single group besides the timestamp."""
-    def group(name: str) -> Column:
-        return _group(line, name)
-    out: dict[str, Column] = {"ts": timestamp(line)}
-    text = group("request_text")
-    parsed = text.rlike(REQUEST_PATTERN)
-    for c in columns:
-        if c in ("verb", "request", "http_version"):
-            i = {"verb": 1, "request": 2, "http_version": 3}[c]
-            value = F.regexp_extract(text, REQUEST_PATTERN, i)
-            out[c] = F.when(parsed, F.nullif(value, F.lit("")) if c == "http_version" else value)
-        elif c == "raw_request":
-            out[c] = F.when(~parsed, text)
-        elif c == "status":
-            out[c] = group("status").try_cast("int")
-        elif c == "bytes":
-            b = group("bytes")
-            out[c] = F.when(b != "-", b.try_cast("bigint"))
-        elif c != "ts":
-            out[c] = group(COLUMN_GROUPS[c])
+REQUEST_COLUMNS = ["verb", "request", "http_version", "raw_request"]
+
+
+def fields(names: list[str], g: Column, ts: Column, r: Column) -> dict[str, Column]:
+    """Every typed column that the groups ``names``, given as ``g``, allow. ``ts`` is the line's
+    instant and ``r`` its :func:`request_groups`."""
+    at = {name: F.get(g, i + 1) for i, name in enumerate(names)}
+    out = {"ts": ts}
+    for column in ("client_ip", "ident", "auth", "referrer", "agent"):
+        if column in at:
+            out[column] = at[column]
+    if "status" in at:
+        out["status"] = at["status"].try_cast("int")
+    if "bytes" in at:
+        out["bytes"] = F.when(at["bytes"] != "-", at["bytes"].try_cast("bigint"))
+    if "request_text" in at:
+        out |= {"verb": F.get(r, 1), "request": F.get(r, 2), "http_version": F.nullif(F.get(r, 3), F.lit("")),
+                "raw_request": F.when(F.get(r, 1).isNull(), at["request_text"])}
     return out
 
 
-def request_text(g: Column) -> Column:
-    return g[GROUPS["request_text"] - 1]
+def instant(text: Column) -> Column:
+    """The instant of a bracketed timestamp, or null when its date isn't real."""
+    return F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
 
 
 def timestamp(line: Column) -> Column:
     """The line's instant, or null when the line is malformed or its date is not real."""
-    text = _group(line, "timestamp")
-    return F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
+    return instant(_group(line, "timestamp"))
 
 
 def malformed_reason(line: Column) -> Column:

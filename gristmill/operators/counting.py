@@ -50,14 +50,27 @@ def count_distinct_by(df: DataFrame, key: ColumnLike, value: ColumnLike, name: s
     return pairs.groupBy(key_name).agg(F.count(F.lit(1)).alias(name))
 
 
-def decimal_sum(value: ColumnLike, scale: int = 2, precision: int = 38) -> Column:
+def exact_and_large(value: ColumnLike, scale: int = 2) -> tuple[Column, Column]:
+    """A number as a decimal with ``scale`` places, or as a double where it is too large for one.
+    One of the two is null. Spark gives a sum ten digits more, so the decimals can't overflow."""
+    exact = _col(value).try_cast(f"decimal(28,{scale})")
+    return exact, F.when(exact.isNull(), _col(value).cast("double"))
+
+
+def joined_sum(exact: ColumnLike, large: ColumnLike) -> Column:
+    """The sum over both columns of :func:`exact_and_large` as a double; null without any value."""
+    small, rest = F.sum(_col(exact)).cast("double"), F.sum(_col(large))
+    return F.coalesce(small + rest, small, rest)
+
+
+def decimal_sum(value: ColumnLike, scale: int = 2) -> Column:
     """Exact sum at a fixed number of decimal places, given back as a double.
 
     Values with more places are rounded half up to ``scale`` first, so the result does not
-    depend on the order in which partitions are combined. Values too large for the precision
-    are left out.
+    depend on the order in which partitions are combined. Values too large for a decimal are
+    summed as doubles and added.
     """
-    return F.sum(_col(value).try_cast(f"decimal({precision},{scale})")).cast("double")
+    return joined_sum(*exact_and_large(value, scale))
 
 
 def sum_by(df: DataFrame, key: ColumnLike, value: ColumnLike, scale: int | None = None,

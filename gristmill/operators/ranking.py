@@ -4,9 +4,8 @@ No operator here puts a whole table, or a whole group, into one task:
 
 * :func:`rank_rows` numbers a totally ordered table with a range-partitioned sort and a
   per-partition offset table, instead of a window without ``PARTITION BY``.
-* :func:`max_rows_per_group` joins rows to their group's maximum. The maxima are broadcast
-  only after counting them; beyond the limit the join is shuffled on (group, value) and
-  adaptive execution splits skewed partitions.
+* :func:`max_rows_per_group` joins rows to their group's maximum, which is stored first, so that
+  Spark picks the join by its size.
 * :func:`top_rank_per_group` ranks inside salted sub-groups first, so a group holding a third
   of all rows is sorted by many tasks.
 """
@@ -19,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -79,42 +77,43 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str | C
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def _rows_at_maximum(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    from gristmill.sinks.reports import stage_shared
-    # Staged once, so that finding the maxima and joining to them computes the rows once.
-    rows = stage_shared(rows, "rows-to-rank")
-    maxima = rows.groupBy(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)]).agg(
-        F.max(value).alias("_max"))
-    cond = [rows[g].eqNullSafe(maxima[f"_g{i}"]) for i, g in enumerate(group)]
-    return rows.join(maxima, [*cond, rows[value] == maxima["_max"]], "left_semi")
+def _at_maximum(rows: DataFrame, maxima: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    same = [rows[g].eqNullSafe(maxima[f"_g{i}"]) for i, g in enumerate(group)]
+    return rows.join(maxima, [*same, rows[value] == maxima["_max"]], "left_semi")
+
+
+def _maxima(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    return rows.groupBy(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)]).agg(F.max(value).alias("_max"))
 
 
 def max_rows_per_group(df: DataFrame, group: str | Sequence[str], value: str) -> DataFrame:
     """Every row whose ``value`` equals its group's maximum; ties and repeated rows are kept.
 
-    Rows with a null ``value`` never qualify; a null group key is a group of its own.
+    The maxima are found and stored first, one row for each group. Spark then knows their size: it
+    filters the rows where they are read if the maxima are few, and joins by group if not. Rows with
+    a null ``value`` never qualify; a null group key is a group of its own.
     """
+    from gristmill.sinks.reports import stage_shared
     group = [group] if isinstance(group, str) else list(group)
     rows = df.where(F.col(value).isNotNull())
-    return _rows_at_maximum(rows, group, value)
+    return _at_maximum(rows, stage_shared(_maxima(rows, group, value), "maxima"), group, value)
 
 
 def top_rank_per_group(df: DataFrame, group: str | Sequence[str], value: str,
                        salt_buckets: int | None = None) -> DataFrame:
     """Every row ranked first by ``value`` descending within its group, ties kept.
 
-    Ranking runs in two steps: ``rank()`` inside (group, salt) sub-groups, where the salt is
-    a hash of the whole row, keeps each sub-group's leaders; a row is first in its group when
-    it leads its sub-group and equals the best leader. The result equals
-    :func:`max_rows_per_group`. There are as many salts as shuffle partitions by default.
+    Rows are ranked inside (group, salt) sub-groups, where the salt is a hash of the whole row. Spark
+    drops all but the leaders in the tasks that read the rows. A leader is first in its group when it
+    equals the best leader. The result equals :func:`max_rows_per_group`. There are as many salts as
+    shuffle partitions by default.
     """
+    from gristmill.sinks.reports import stage_shared
     salt_buckets = salt_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     group = [group] if isinstance(group, str) else list(group)
     rows = df.where(F.col(value).isNotNull())
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
     local = Window.partitionBy(*[F.col(g) for g in group], F.col("_salt")).orderBy(F.desc(value))
-    leaders = (rows.withColumn("_salt", salt)
-               .withColumn("_rank", F.rank().over(local))
-               .where(F.col("_rank") == 1)
-               .drop("_salt", "_rank"))
-    return _rows_at_maximum(leaders, group, value)
+    leaders = stage_shared(rows.withColumn("_salt", salt).withColumn("_rank", F.rank().over(local))
+                           .where(F.col("_rank") == 1).drop("_salt", "_rank"), "leaders")
+    return _at_maximum(leaders, _maxima(leaders, group, value), group, value)

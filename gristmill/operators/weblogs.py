@@ -18,9 +18,6 @@ from gristmill.sinks.reports import stage_shared
 
 KEYS = ["log_file", "line_no"]
 
-#: Parses reading at most this many line groups extract each group directly.
-DIRECT_GROUP_LIMIT = 4
-
 LOG_COLUMNS = ["client_ip", "ident", "auth", "ts", "verb", "request", "http_version",
                "raw_request", "status", "bytes", "referrer", "agent"]
 
@@ -56,29 +53,23 @@ def with_log_fields(lines: DataFrame, columns: list[str], keep: list[str],
                     line_col: str = "line") -> DataFrame:
     """``keep`` columns plus the parsed ``columns`` (and ``ts``) of each line.
 
-    When the columns come from at most :data:`DIRECT_GROUP_LIMIT` groups besides the
-    timestamp, each is extracted directly. Otherwise, as for a full ingest, the line's groups
-    and its request's groups are each projected as one column before the fields are taken
-    from them, so every row pays one match per pattern. Reports read few groups and filter
-    on them, and Catalyst pushes those filters into the scan, where each would evaluate the
-    shared array again; direct extraction is cheaper there.
+    The line's groups, and then its instant and request, are each held in an array of one element
+    that is exploded. Filters on the fields can't move below that, so each pattern is matched
+    once per line, whatever a query filters on.
     """
-    groups = {logformat.COLUMN_GROUPS[c] for c in columns} - {"timestamp"}
-    if len(groups) <= DIRECT_GROUP_LIMIT:
-        fields = logformat.direct_fields(F.col(line_col), columns)
-        wanted = {n: fields[n] for n in columns}
-        wanted.setdefault("ts", fields["ts"])
-        return lines.select(*keep, *[c.alias(n) for n, c in wanted.items()])
-    staged = lines.select(*keep, logformat.log_groups(F.col(line_col)).alias("_g"))
-    if any(c in ("verb", "request", "http_version", "raw_request") for c in columns):
-        staged = staged.select(*keep, "_g", logformat.request_groups(
-            logformat.request_text(F.col("_g"))).alias("_r"))
+    groups = sorted({logformat.COLUMN_GROUPS[c] for c in columns} | {"timestamp"}, key=logformat.GROUPS.get)
+    g = F.col("_g")
+    at = lambda name: F.get(g, groups.index(name) + 1)
+    parsed = [logformat.instant(at("timestamp")).alias("ts")]
+    if set(columns) & set(logformat.REQUEST_COLUMNS):
+        parsed.append(logformat.request_groups(at("request_text")).alias("request"))
     else:
-        staged = staged.withColumn("_r", F.lit(None).cast("array<string>"))
-    fields = logformat.fields_from_groups(F.col("_g"), F.col("_r"))
-    wanted = {n: fields[n] for n in columns}
-    wanted.setdefault("ts", fields["ts"])
-    return staged.select(*keep, *[c.alias(n) for n, c in wanted.items()])
+        parsed.append(F.lit(None).cast("array<string>").alias("request"))
+    once = lambda c: F.explode(F.array(c))
+    staged = (lines.select(*keep, once(logformat.log_groups(F.col(line_col), groups)).alias("_g"))
+              .select(*keep, "_g", once(F.struct(*parsed)).alias("_p")))
+    found = logformat.fields(groups, g, F.col("_p.ts"), F.col("_p.request"))
+    return staged.select(*keep, *[found[n].alias(n) for n in dict.fromkeys([*columns, "ts"])])
 
 
 def parse_access_log(lines: DataFrame, on_error: str = "fail", columns: list[str] | None = None,
@@ -86,8 +77,9 @@ def parse_access_log(lines: DataFrame, on_error: str = "fail", columns: list[str
     """Typed log rows, one per distinct (log_file, line_no).
 
     Rows with equal (log_file, line_no) are copies of one line, equal in every column, so
-    deduplicating on the key and the parsed ``columns`` keeps one of them; it plans as a
-    partial and a final hash aggregation, and the shuffle carries only those columns.
+    deduplicating on the key and the parsed ``columns`` keeps one of them. Few lines have copies,
+    so rows are dealt by their key first: looking for copies before the shuffle would cost the
+    tasks that parse a hash table of all their rows and save next to nothing.
     ``columns`` defaults to the whole log schema; naming fewer skips the other extractions.
     Invalid lines stop the job in ``fail`` mode and are skipped in ``drop`` mode.
     """
@@ -96,7 +88,7 @@ def parse_access_log(lines: DataFrame, on_error: str = "fail", columns: list[str
     message = F.concat(F.lit("malformed access log line at "), F.col("log_file"), F.lit(":"),
                        F.col("line_no").cast("string"))
     checked = enforce(parsed, F.col("ts").isNotNull(), on_error, message)
-    return checked.select(*KEYS, *columns).dropDuplicates()
+    return checked.select(*KEYS, *columns).repartition(*KEYS).dropDuplicates()
 
 
 def parse_log_text(lines: DataFrame, on_error: str = "fail", columns: list[str] | None = None) -> DataFrame:
@@ -152,7 +144,8 @@ def resource_client_pairs(logs: DataFrame) -> DataFrame:
 
 
 def status_counts(logs: DataFrame) -> DataFrame:
-    return count_by(logs, "status")
+    """Requests per status; those whose status is no 32-bit number are counted under null."""
+    return logs.groupBy("status").agg(F.count(F.lit(1)).alias("count"))
 
 
 def verb_counts(logs: DataFrame) -> DataFrame:

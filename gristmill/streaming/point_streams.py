@@ -1,6 +1,6 @@
 """Streaming k-nearest-neighbour scoring of arriving query points.
 
-The training set is read whole and broadcast once; query points stream in, copies of a
+The training set is parsed once, when a stream starts; query points stream in, copies of a
 point_id are dropped by a streaming ``dropDuplicates`` whose state survives restarts, and
 each valid point is labelled once into a Parquet file sink. Invalid lines go to a
 quarantine sink.
@@ -25,7 +25,7 @@ def scoring_stream(spark: SparkSession, train_path: str, query_source: str, resu
                    max_files: int | None = None, available_now: bool = True):
     """Start the labelling and quarantine queries; returns both."""
     use_rocksdb_state(spark)
-    train = nbr.parse_points(read_table(spark, train_path, "train_points"), "train", "drop")
+    train = nbr.training_points(read_table(spark, train_path, "train_points"), "drop")
     folder, glob = table_folder_and_glob(spark, query_source)
     lines = read_stream(spark, folder, POINT_SCHEMA, glob, max_files)
     queries = nbr.parse_points(lines, "query", "drop")
@@ -65,7 +65,7 @@ def label_share_stream(spark: SparkSession, train_path: str, query_source: str,
     all points so far to ``shares``. Both carry the batch id, so a replayed batch counts once.
     """
     use_rocksdb_state(spark)
-    train = nbr.parse_points(read_table(spark, train_path, "train_points"), "train", "drop")
+    train = nbr.training_points(read_table(spark, train_path, "train_points"), "drop")
     folder, glob = table_folder_and_glob(spark, query_source)
     queries = nbr.parse_points(read_stream(spark, folder, POINT_SCHEMA, glob, max_files), "query", "drop")
     root = output_root.rstrip("/")

@@ -2,7 +2,7 @@
 
 from gristmill.functions import delimited
 from gristmill.operators import counting, text, weblogs
-from gristmill.plans import classify
+from gristmill.plans import access_logs, classify, ledgers
 from gristmill.sinks.reports import write_key_count
 from gristmill.sources.text import read_index_report, read_report
 from gristmill.streaming import log_streams, point_streams, upserts
@@ -33,9 +33,45 @@ def test_numbers_do_not_end_in_a_line_break(spark):
     assert [(r.i, r.d) for r in got] == [(None, False), (4, True), (None, False), (None, True)]
 
 
-def test_sums_keep_all_places_and_pass_over_numbers_beyond_reach(spark):
-    df = spark.createDataFrame([(10.005,), (10.005,), (1e40,)], "v double")
-    assert df.agg(counting.decimal_sum("v", scale=10)).first()[0] == 20.01
+def test_sums_keep_all_places_and_numbers_of_any_size(spark):
+    df = spark.createDataFrame([("a", 10.005), ("a", 10.005), ("b", 1e40), ("b", 1e30), ("b", 5.25), ("b", None),
+                                ("c", None)], "k string, v double")
+    got = df.groupBy("k").agg(counting.decimal_sum("v", scale=10).alias("v")).collect()
+    assert {r.k: r.v for r in got} == {"a": 20.01, "b": 1e40 + 1e30, "c": None}
+
+
+def test_every_total_counts_large_values(spark, scratch):
+    customer, order = "{0}|n|a|7|p|{1}|s|c|", "{0}|1|O|{1}|2026-03-05|p|k|0|c|"
+    for table, line in (("customer_rows", customer), ("order_rows", order)):
+        spark.createDataFrame([(line.format(1, v),) for v in ("1e40", "5.25", "1e40")], "line string") \
+            .write.parquet(f"{scratch}/{table}.parquet")
+    totals = [(q(spark, scratch).first()[c]) for q, c in (
+        (ledgers.nation_balance_report, "total"), (ledgers.segment_balance, "total"),
+        (ledgers.order_value_per_priority, "total_price"), (ledgers.orders_per_customer, "total_price"),
+        (ledgers.order_value_per_nation, "total_price"))]
+    assert totals == [2e40] * 5
+
+
+def test_log_reports_keep_carriage_returns(spark, scratch):
+    # Log lines made up for the test.
+    agents = ["a\rb", "c\r", "d"]
+    line = '10.0.0.1 - - [05/Mar/2026:10:00:00 +0000] "GET /a\rb HTTP/1.1" {} 1 "-" "{}"'
+    rows = [("f", i, line.format("99999999999" if i else 200, a)) for i, a in enumerate(agents)]
+    spark.createDataFrame(rows, "log_file string, line_no long, line string").write.parquet(f"{scratch}/access_log.parquet")
+    ranked = access_logs.ranked_agent_report(spark, scratch).collect()
+    assert [(r["count"], r.agent) for r in ranked] == [(1, a) for a in agents]
+    assert [r.request for r in access_logs.ranked_resource_report(spark, scratch).collect()] == ["/a\rb"]
+    assert [r.request for r in access_logs.ranked_unique_clients_report(spark, scratch).collect()] == ["/a\rb"]
+    bundle = {(r.report, r.key, r["count"]) for r in access_logs.log_report_bundle(spark, scratch).collect()}
+    assert bundle == {("agent_hits", a, 1) for a in agents} | {
+        ("resource_hits", "/a\rb", 3), ("unique_clients", "/a\rb", 1), ("hourly_hits", "2026030510", 3)}
+    assert {r.status: r["count"] for r in access_logs.status_counts(spark, scratch).collect()} == {200: 1, None: 2}
+
+
+def test_fields_of_a_line_that_holds_the_separator_character(spark):
+    lines = [("f", 1, LINE.format(5).replace("GET /a", "GET /a\0b")), ("f", 2, "x\0y"), ("f", 3, "x")]
+    logs = weblogs.parse_access_log(spark.createDataFrame(lines, "log_file string, line_no long, line string"), "drop")
+    assert [(r.request, r.verb, r.bytes, r.agent) for r in logs.collect()] == [("/a\0b", "GET", 5, "agent")]
 
 
 def test_files_of_one_name_are_one_document(spark):
