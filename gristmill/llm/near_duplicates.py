@@ -133,7 +133,7 @@ def _linked(texts: pa.Array, similarity: float) -> np.ndarray:
     return linked
 
 
-def _roots(linked: np.ndarray) -> np.ndarray:
+def first_connected(linked: np.ndarray) -> np.ndarray:
     """The first row that each row hangs together with."""
     roots = np.arange(len(linked))
     a, b = np.nonzero(linked)
@@ -177,7 +177,7 @@ def verify(members: DataFrame, similarity: float, tasks: int) -> DataFrame:
         out: list[tuple] = []
         for a, b in zip(heads, heads[1:]):
             linked = _linked(table["text"].slice(a, b - a).combine_chunks(), similarity)
-            roots = _roots(linked)
+            roots = first_connected(linked)
             if low[a] != high[a]:
                 # Pairs within one block are counted in that block's own task.
                 linked &= blocks_[a:b, None] != blocks_[None, a:b]
