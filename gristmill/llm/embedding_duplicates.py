@@ -7,9 +7,9 @@ caps that a vector lies in, among millions, are listed from its few best code wo
 
 1. *Balls.* Vectors close to each other are gathered around one of them, so closely that all of them are
    similar to each other. A ball then stands for its vectors, and a large group of copies for a few balls.
-2. *Join on filters.* Each ball's centre passes filters. Most caps hold one ball and end there. In each other
-   cap all balls are compared, block by block.
-3. *Verify.* From the angle between two centres and the balls' radii it mostly follows that all of their vectors
+2. *Join on filters.* Each ball's centre passes filters. Balls that share a cap are first compared by short
+   sketches of their centres, block by block, so that most of them needn't send the vectors themselves.
+3. *Verify.* The balls left in a cap are compared by their vectors. From the angle between two centres and the balls' radii it mostly follows that all of their vectors
    are similar, or none. Where it doesn't, the vectors are compared one by one.
 
 A pair that shares several caps counts in the first of them only, so no pair has to leave its task. The
@@ -38,11 +38,15 @@ from gristmill.sources.tables import table_path
 
 SIMILARITY = 0.9
 #: Share of pairs at exactly the similarity that pass no common filter.
-MISSED = 0.01
+MISSED = 0.1
 #: Codes that the filters are products of.
-PARTS = 3
-#: Filters for each vector of the table: enough that few caps hold two vectors by chance.
-FILTERS_EACH = 300
+PARTS = 2
+#: Filters for each vector of the table, so that caps hold a few vectors each, however many there are.
+FILTERS_EACH = 2
+#: Bits of a sketch, one for the side of a random plane that a vector lies on.
+SKETCH = 128
+#: Standard deviations by which two sketches may differ more than the angle lets expect.
+TOLERANCE = 3.5
 #: Vectors in one ball, and balls compared with each other in one task, at most.
 BALL = 1024
 BLOCK = 1024
@@ -112,25 +116,27 @@ def choose_filters(n: int, dims: int, similarity: float = SIMILARITY, missed: fl
     for part in parts:
         words = random.standard_normal((size, len(part)))
         codes.append(words / np.linalg.norm(words, axis=1, keepdims=True) / math.sqrt(len(parts)))
-    one = _unit(random.standard_normal((2000, dims)))
+    one = _unit(random.standard_normal((500, dims)))
     other = random.standard_normal(one.shape)
     other -= (other * one).sum(axis=1, keepdims=True) * one
     norms = np.linalg.norm(other, axis=1, keepdims=True)
     other = similarity * one + math.sqrt(1 - similarity ** 2) * other / np.maximum(norms, 1e-300)
-    low, high = 0.0, 1.0
-    for _ in range(12):
-        middle = (low + high) / 2
-        # Far too low a threshold lets nearly all filters through; half the pairs then tell enough.
-        if middle < 0.2:
-            low = middle
-            continue
+    threshold, shared = 0.7, 0
+    # From above, for a low threshold lets nearly all filters through.
+    while shared < (1 - missed) * len(one) and threshold > 0:
+        threshold -= 0.01
         found = []
         for side in (one, other):
-            row, key, _ = passed(side, Filters(rotation, codes, middle))
+            row, key, _ = passed(side, Filters(rotation, codes, threshold))
             found.append(row * size ** len(parts) + key)
-        shared = np.unique(np.intersect1d(*found) // size ** len(parts))
-        low, high = (middle, high) if len(shared) >= (1 - missed) * len(one) else (low, middle)
-    return Filters(rotation, codes, low)
+        shared = len(np.unique(np.intersect1d(*found) // size ** len(parts)))
+    return Filters(rotation, codes, threshold)
+
+
+def sketches(units: np.ndarray) -> np.ndarray:
+    """``SKETCH`` bits of each vector, as rows of 64-bit numbers."""
+    planes = np.random.default_rng(77).standard_normal((units.shape[1], SKETCH))
+    return np.packbits(units @ planes > 0, axis=1).view(np.int64)
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, dims: int, kind: str) -> np.ndarray:
@@ -152,7 +158,8 @@ def _gather(units: np.ndarray, groups: np.ndarray, radius: float) -> list[np.nda
 
 
 def form_balls(vectors: DataFrame, filters: Filters, dims: int, kind: str, n: int, similarity: float) -> DataFrame:
-    """Balls of vectors: (ball, ids, data, centre, size, radius, filters). ``vectors`` has (id, data, best)."""
+    """Balls of vectors: (ball, ids, data, centre, size, radius, sketch, filters), the centre null if it is
+    the only vector. ``vectors`` has (id, data, best)."""
     # A filter that is the best of very many vectors is dealt over several tasks.
     crowded = vectors.groupBy("best").agg(F.ceil(F.count("*") / SHARD).alias("cuts")).where("cuts > 1")
     shards = max(1, -(-n // SHARD))
@@ -182,13 +189,15 @@ def form_balls(vectors: DataFrame, filters: Filters, dims: int, kind: str, n: in
         return pa.table({"ball": pa.array(first + np.arange(len(balls))),
                          "ids": pa.ListArray.from_arrays(starts, ids),
                          "data": pa.array([b"".join(data.take(pa.array(b)).to_pylist()) for b in balls], pa.binary()),
-                         "centre": data.take(pa.array(centres)), "size": pa.array(np.diff(starts).astype(np.int64)),
-                         "radius": pa.array(radii),
+                         "centre": data.take(pa.array(centres, mask=np.diff(starts) == 1)),
+                         "size": pa.array(np.diff(starts).astype(np.int64)), "radius": pa.array(radii),
+                         "sketch": pa.FixedSizeListArray.from_arrays(
+                             pa.array(sketches(units[centres]).ravel()), SKETCH // 64).cast(pa.list_(pa.int64())),
                          "filters": pa.ListArray.from_arrays(ends, pa.array(key[order]))})
 
     return dealt.select("shard", "best", "cut", "id", "data").groupBy("shard").applyInArrow(
         run, f"ball long, ids array<{id_kind}>, data binary, centre binary, size long, radius double, "
-             "filters array<long>")
+             "sketch array<long>, filters array<long>")
 
 
 def _new_here(filters: list[list[int]], own: int) -> np.ndarray:
@@ -200,24 +209,54 @@ def _new_here(filters: list[list[int]], own: int) -> np.ndarray:
     return held @ held.T == 0
 
 
-def compare_balls(balls: DataFrame, dims: int, kind: str, similarity: float) -> DataFrame:
-    """Compare all balls that share a filter: rows (ball, other, links).
+def promising(balls: DataFrame, similarity: float) -> DataFrame:
+    """Where balls share a filter and have similar sketches: (task, filter, low, high, block, ball).
 
-    With ``links``, all vectors of ``ball`` link with that many others, and ``other`` hangs together with it.
-    Without, the vectors of the two balls have to be compared.
+    A filter that many balls pass is cut into blocks, with a task for each two of them.
     """
-    entries = balls.select("ball", F.explode("filters").alias("filter"))
-    crowds = entries.groupBy("filter").agg(F.count("*").alias("n")).where("n > 1")
-    cuts = F.ceil(F.col("n") / BLOCK).cast("int")
-    met = entries.join(crowds, "filter").withColumn("cuts", cuts)
-    own = F.pmod(F.xxhash64("ball"), F.col("cuts")).cast("int")
-    tasks = int(balls.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    met = (met.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
+    entries = balls.select("ball", "radius", "sketch", F.explode("filters").alias("filter"))
+    crowded = (entries.groupBy("filter").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("cuts"))
+               .where("cuts > 1"))
+    tasks = int(balls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = (entries.join(crowded, "filter", "left").withColumn("cuts", F.coalesce("cuts", F.lit(1)))
+           .withColumn("block", F.pmod(F.xxhash64("ball"), F.col("cuts")).cast("int"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
            .withColumn("task", F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("filter"), F.lit(tasks)))
                        .otherwise(F.xxhash64("filter", "low", "high"))))
     limit = math.acos(similarity)
 
+    def run(table: pa.Table) -> pa.Table:
+        place = [table[c].to_numpy() for c in ("filter", "low", "high")]
+        order = np.lexsort(place[::-1])
+        place, radius = np.stack(place, axis=1)[order], table["radius"].to_numpy()[order]
+        sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCH // 64)[order]
+        near, step = np.zeros(len(order), dtype=bool), 1
+        # Rows of one place lie together, so each is compared with the next, the one after that, and so on.
+        at = np.arange(len(order))
+        while len(at):
+            at = at[at + step < len(order)]
+            at = at[(place[at] == place[at + step]).all(axis=1)]
+            share = np.minimum(0.5, (limit + radius[at] + radius[at + step]) / math.pi)
+            unlike = np.bitwise_count(sketch[at] ^ sketch[at + step]).sum(axis=1)
+            hit = at[unlike <= SKETCH * share + TOLERANCE * np.sqrt(SKETCH * share * (1 - share))]
+            near[hit] = near[hit + step] = True
+            step += 1
+        names = ["task", "filter", "low", "high", "block", "ball"]
+        return table.select(names).take(pa.array(order[near]))
+
+    return met.select("task", "filter", "low", "high", "block", "ball", "radius", "sketch").groupBy("task").applyInArrow(
+        run, "task long, filter long, low int, high int, block int, ball long")
+
+
+def compare_balls(met: DataFrame, balls: DataFrame, dims: int, kind: str, similarity: float) -> DataFrame:
+    """Compare the balls that :func:`promising` found together: rows (ball, other, links).
+
+    With ``links``, all vectors of ``ball`` link with that many others, and ``other`` hangs together with it.
+    Without, the vectors of the two balls have to be compared.
+    """
+    limit = math.acos(similarity)
+
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([(c, "ascending") for c in ("filter", "low", "high", "ball")]).combine_chunks()
         units = _unit(_matrix(table["centre"], dims, kind))
@@ -251,8 +290,8 @@ def compare_balls(balls: DataFrame, dims: int, kind: str, similarity: float) ->
         return pa.table([pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * 3)],
                         names=["ball", "other", "links"])
 
-    return (met.select("task", "filter", "low", "high", "block", "ball")
-            .join(balls.select("ball", "centre", "size", "radius", "filters"), "ball")
+    centres = balls.select("ball", F.coalesce("centre", "data").alias("centre"), "size", "radius", "filters")
+    return (met.join(centres, "ball")
             .groupBy("task").applyInArrow(run, "ball long, other long, links long"))
 
 
@@ -307,7 +346,8 @@ def link_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     packed = staged(source.where(taken).select("id", "vector").mapInArrow(
         pack, f"id {id_kind}, data binary, best long"), "vectors")
     balls = staged(form_balls(packed, filters, dims, kind, n, similarity), "balls")
-    met = staged(compare_balls(balls, dims, kind, similarity), "ball-links")
+    together = staged(promising(balls, similarity), "balls-together")
+    met = staged(compare_balls(together, balls, dims, kind, similarity), "ball-links")
     single = staged(compare_vectors(met.where("links is null"), balls, dims, kind, similarity), "vector-links")
     edges = met.where("links is not null and ball != other").select(F.col("ball").alias("a"), F.col("other").alias("b"))
     roots = components(edges.union(single.select("ball", "other")))
