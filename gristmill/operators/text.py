@@ -171,3 +171,32 @@ def ranked_search(docs: DataFrame, phrases: Sequence[str], n: int = 10) -> DataF
     found = scores.join(F.broadcast(wanted), "term").groupBy("query", "doc").agg(F.round(total, 6).alias("score"))
     ranked = top_n_per_group(found, ["query"], [F.desc("score"), F.asc("doc")], n)
     return ranked.select("query", F.col("rank").cast("int").alias("rank"), "doc", "score")
+
+
+def term_positions(corpus_files: DataFrame) -> DataFrame:
+    """Where each term stands: (term, doc, path, position), the position counted within the file."""
+    name = base_name(F.col("path"))
+    files = corpus_files.select(name.alias("doc"), "path", F.posexplode(token_array(F.col("body"))).alias("_pos", "term"))
+    return files.where(~F.col("doc").startswith("_") & ~F.col("doc").startswith(".")).select(
+        "term", "doc", "path", (F.col("_pos") + 1).cast("bigint").alias("position"))
+
+
+def phrase_terms(spark, phrases: Sequence[str]) -> DataFrame:
+    """The terms of each different phrase: (phrase, nth, term, n_terms), nth counted from 0."""
+    asked = spark.range(1).select(
+        F.explode(F.array_distinct(F.array(*[F.lit(p) for p in phrases]).cast("array<string>"))).alias("phrase"))
+    terms = token_array(F.col("phrase"))
+    return asked.select("phrase", F.size(terms).alias("n_terms"), F.posexplode(terms).alias("nth", "term"))
+
+
+def find_phrases(positions: DataFrame, terms: DataFrame) -> DataFrame:
+    """(phrase, doc, occurrences, first_position) from an index of positions and :func:`phrase_terms`.
+
+    Each term found votes for the place where its phrase would begin. The phrase stands where all of its terms
+    agree, so a common term is spread over the places it votes for.
+    """
+    # The caller's phrases, so the broadcast is small.
+    votes = positions.join(F.broadcast(terms), "term").withColumn("start", F.col("position") - F.col("nth"))
+    found = votes.groupBy("phrase", "doc", "path", "start", "n_terms").agg(F.count(F.lit(1)).alias("_n"))
+    return found.where(F.col("_n") == F.col("n_terms")).groupBy("phrase", "doc").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.min("start").alias("first_position"))

@@ -260,12 +260,20 @@ def agent_os_counts(logs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("hits"), F.count_distinct("client_ip").alias("clients"))
 
 
+def page_path(request):
+    """The path of a requested page; null for a static asset or without a request."""
+    path = F.substring_index(request, "?", 1)
+    return F.when(~ascii_lower(path).rlike(r"\.(" + "|".join(STATIC_SUFFIXES) + r")\z"), path)
+
+
+def page_views(logs: DataFrame) -> DataFrame:
+    """The lines that ask for a page, with its ``path``."""
+    return logs.withColumn("path", page_path(F.col("request"))).where(F.col("path").isNotNull())
+
+
 def page_hits(logs: DataFrame) -> DataFrame:
     """Requests and distinct clients per page path, static assets left out."""
-    path = F.substring_index(F.col("request"), "?", 1)
-    static = ascii_lower(path).rlike(r"\.(" + "|".join(STATIC_SUFFIXES) + r")\z")
-    pages = logs.where(F.col("request").isNotNull()).select(path.alias("path"), "client_ip")
-    return pages.where(~static).groupBy("path").agg(
+    return page_views(logs).groupBy("path").agg(
         F.count(F.lit(1)).alias("hits"), F.count_distinct("client_ip").alias("clients"))
 
 
@@ -293,23 +301,27 @@ def traffic_surge_hours(logs: DataFrame) -> DataFrame:
 VISIT_GAP = 1800
 
 
-def visitor_sessions(logs: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
-    """The visits of each (client_ip, agent): start, end, requests, entry and exit target.
+def visit_slots(logs: DataFrame, gap: int = VISIT_GAP, *summaries) -> DataFrame:
+    """Each visitor's requests summed per slot of ``gap`` seconds, with the number of their visit.
 
-    Requests are first summed per slot of ``gap`` seconds. Two requests in one slot are less than
-    ``gap`` apart and so in one visit, which leaves the window over a visitor one row per slot,
-    however many requests a monitor or crawler sends.
+    Two requests in one slot are less than ``gap`` apart and so in one visit, which leaves the window over
+    a visitor one row per slot, however many requests a monitor or crawler sends. The columns are
+    client_ip, agent, _slot, _visit, started, ended, hits and ``summaries``.
     """
     visitor = ["client_ip", "agent"]
-    asked = F.when(F.col("request").isNotNull(), F.struct("ts", "log_file", "line_no", "request"))
     slots = logs.groupBy(*visitor, F.floor(F.unix_seconds("ts") / gap).alias("_slot")).agg(
-        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count(F.lit(1)).alias("hits"),
-        F.min(asked).alias("_entry"), F.max(asked).alias("_exit"))
+        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count(F.lit(1)).alias("hits"), *summaries)
     in_order = Window.partitionBy(*visitor).orderBy("_slot")
     pause = F.unix_seconds("started") - F.unix_seconds(F.lag("ended").over(in_order))
-    visits = slots.withColumn("_new", (pause > gap).cast("int")).withColumn(
-        "_visit", F.coalesce(F.sum("_new").over(in_order), F.lit(0)))
-    return visits.groupBy(*visitor, "_visit").agg(
+    return slots.withColumn("_new", (pause > gap).cast("int")).withColumn(
+        "_visit", F.coalesce(F.sum("_new").over(in_order), F.lit(0))).drop("_new")
+
+
+def visitor_sessions(logs: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
+    """The visits of each (client_ip, agent): start, end, requests, entry and exit target."""
+    asked = F.when(F.col("request").isNotNull(), F.struct("ts", "log_file", "line_no", "request"))
+    visits = visit_slots(logs, gap, F.min(asked).alias("_entry"), F.max(asked).alias("_exit"))
+    return visits.groupBy("client_ip", "agent", "_visit").agg(
         F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("hits").alias("hits"),
         F.min("_entry")["request"].alias("entry_request"),
         F.max("_exit")["request"].alias("exit_request")).drop("_visit")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.functions.logformat import hour_key
-from gristmill.operators import sketches, weblogs
+from gristmill.operators import journeys, sketches, weblogs
 from gristmill.operators.ranking import rank_rows
 from gristmill.session import work_path
 from gristmill.sinks.reports import stage, tab_line, write_key_count, write_lines, write_parquet
@@ -304,6 +304,31 @@ def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
     return weblogs.visitor_sessions(valid_logs(spark, root, ["client_ip", "agent", "ts", "request"]))
 
 
+def page_before_error(spark: SparkSession, root: str) -> DataFrame:
+    """For each failed request, the page its visitor last saw."""
+    return journeys.page_before_error(valid_logs(spark, root, ["client_ip", "agent", "ts", "status", "request"]))
+
+
+def page_conversion(spark: SparkSession, root: str, goal: str = "/user/register") -> DataFrame:
+    """For each page, how many of its clients went on to a goal page, and how many never saw it."""
+    return journeys.page_conversion(valid_logs(spark, root, ["client_ip", "ts", "request"]), goal)
+
+
+def page_importance(spark: SparkSession, root: str, site: str = "https://www.example.org") -> DataFrame:
+    """The site's pages, ranked by how clicks lead to them."""
+    return journeys.page_importance(valid_logs(spark, root, ["request", "referrer"]), site)
+
+
+def returning_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Of the clients first seen on each day, how many come back on each later day."""
+    return journeys.returning_clients(valid_logs(spark, root, ["client_ip", "ts"]))
+
+
+def frequent_click_paths(spark: SparkSession, root: str, min_share: float = 0.001) -> DataFrame:
+    """The sequences of pages that many visitors follow within a visit."""
+    return journeys.frequent_click_paths(valid_logs(spark, root, ["client_ip", "agent", "ts", "request"]), min_share)
+
+
 def hourly_unique_clients_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct clients per UTC day, merged from one stored summary per hour."""
     hour = hour_key(F.col("ts"), "UTC", spark.conf.get("spark.sql.session.timeZone"))

@@ -184,3 +184,36 @@ def ranked_document_search(spark: SparkSession, root: str,
                            phrases: Sequence[str] = DEFAULT_PHRASES) -> DataFrame:
     """The ten best documents for each search phrase."""
     return text.ranked_search(corpus_documents(spark, root), phrases)
+
+
+#: Files' worth of blocks that each folder of the position index is written in, so that a term found
+#: everywhere is not written by one task.
+POSITION_BLOCKS = 16
+
+
+def write_positions(positions: DataFrame, path: str) -> None:
+    """Store the index of term positions, all rows of a term in one folder, sorted by term."""
+    block = F.pmod(F.xxhash64("path"), F.lit(POSITION_BLOCKS))
+    (positions.withColumn("part", _index_part(F.col("term"))).repartition("part", block)
+     .sortWithinPartitions("part", "term").write.partitionBy("part").parquet(path))
+
+
+def phrase_matches(spark: SparkSession, path: str, phrases: Sequence[str]) -> DataFrame:
+    """The documents that hold each phrase, from an index that :func:`write_positions` stored. Only the
+    folders that may hold the phrases' terms are read."""
+    terms = text.phrase_terms(spark, phrases)
+    # The caller's phrases, so the lists are short.
+    wanted = terms.select("term", _index_part(F.col("term"))).distinct().collect()
+    index = spark.read.parquet(path).where(F.col("part").isin([r[1] for r in wanted])
+                                           & F.col("term").isin([r[0] for r in wanted]))
+    return text.find_phrases(index, terms)
+
+
+EXACT_PHRASES = ("ka lo", "ka ka", "jé mü")
+
+
+def phrase_search(spark: SparkSession, root: str, phrases: Sequence[str] = EXACT_PHRASES) -> DataFrame:
+    """The documents that contain exact phrases, from a stored index of term positions."""
+    path = work_path(spark, "term_positions")
+    write_positions(text.term_positions(read_named(spark, root, "corpus_files")), path)
+    return phrase_matches(spark, path, phrases)
