@@ -1,6 +1,6 @@
 """Byte-level BPE: encode texts through distinct-word tables, decode through a piece table.
 
-A text is cut before every space that follows a visible character. No token of a byte-level
+A text is cut into words, each with the white space before it. No token of a byte-level
 vocabulary crosses such a cut, so the pieces can be encoded apart. Each task keeps a table of
 the distinct pieces it has met, encodes a piece once, and looks the ids up again by position.
 The table is local to a task: joining every word of a corpus to one corpus-wide table would
@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 from gristmill.llm.textarrays import blocks
 from gristmill.sources.tables import table_path
 
-#: Distinct pieces a task remembers; a fuller table is emptied and starts again.
+#: Distinct pieces a task remembers, and their characters; a fuller table is emptied and starts again.
 TABLE_SIZE = 600_000
+TABLE_CHARACTERS = 32 << 20
 
-#: Any white space before a space: runs that a vocabulary may join into one token.
-WIDE_SPACE = (r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}"
-              r"\x{205f}\x{3000}] ")
+#: White space, as characters of a pattern. A vocabulary may join a run of it into one token.
+_WHITE = r"\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+#: Where a text is cut: between a visible character and white space.
+CUT = f"([^{_WHITE}])([{_WHITE}])"
 
 
 class PieceTable:
@@ -44,12 +46,13 @@ class PieceTable:
 
     def clear(self) -> None:
         self.known: dict[str, int] = {}
+        self.characters = 0
         self.ids = np.zeros(0, dtype="<u4")
         self.ends = np.zeros(1, dtype=np.int64)
 
     def rows(self, pieces: list[str]) -> np.ndarray:
         """The table row of each distinct piece, adding the pieces that are new."""
-        if len(self.known) > TABLE_SIZE:
+        if len(self.known) > TABLE_SIZE or self.characters > TABLE_CHARACTERS:
             self.clear()
         new = [p for p in pieces if p not in self.known]
         if new:
@@ -57,6 +60,7 @@ class PieceTable:
             sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
             flat = np.fromiter((i for ids in found for i in ids), dtype="<u4", count=sizes.sum())
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.characters += sum(map(len, new))
             self.ids = np.concatenate([self.ids, flat])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         return np.fromiter(map(self.known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
@@ -71,32 +75,21 @@ def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
 def encode_block(texts: pa.Array, table: PieceTable) -> list[bytes]:
     """Packed token ids of each text."""
     texts = pc.fill_null(texts, "")
-    whole = pc.match_substring_regex(texts, WIDE_SPACE)
-    # A text with wide white space stays one piece; the cuts would not be safe there.
-    lists = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+    # Cuts are marked by NUL, so a text that holds one stays one piece.
+    whole = pc.match_substring(texts, "\0")
+    lists = pc.split_pattern(pc.replace_substring_regex(pc.if_else(whole, "", texts), CUT, "\\1\0\\2"), "\0")
     counts = pc.list_value_length(lists).to_numpy().astype(np.int64)
-    firsts = np.cumsum(counts) - counts
-    encoded = pc.dictionary_encode(lists.flatten())
-    codes = encoded.indices.to_numpy()
-    later = np.ones(len(codes), dtype=bool)
-    later[firsts] = False
-    used = np.zeros(len(encoded.dictionary), dtype=bool)
-    used[codes[later]] = True
-    words = np.flatnonzero(used)
-    opening = pc.if_else(whole, texts, encoded.dictionary.take(pa.array(codes[firsts])))
-    opened = pc.dictionary_encode(opening)
-    pieces = [" " + w for w in encoded.dictionary.take(pa.array(words)).to_pylist()]
-    rows = table.rows(list(dict.fromkeys(pieces + opened.dictionary.to_pylist())))
-    row_of = dict(zip(dict.fromkeys(pieces + opened.dictionary.to_pylist()), rows.tolist()))
-    by_word = np.zeros(len(used), dtype=np.int64)
-    by_word[words] = [row_of[p] for p in pieces]
-    place = by_word[codes]
-    place[firsts] = np.array([row_of[p] for p in opened.dictionary.to_pylist()],
-                             dtype=np.int64)[opened.indices.to_numpy()]
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    pieces = lists.flatten()
+    if pc.any(whole).as_py():
+        at = np.zeros(len(pieces), dtype=bool)
+        at[ends[:-1][whole.to_numpy(zero_copy_only=False)]] = True
+        pieces = pc.replace_with_mask(pieces, pa.array(at), texts.filter(whole))
+    encoded = pc.dictionary_encode(pieces)
+    place = table.rows(encoded.dictionary.to_pylist())[encoded.indices.to_numpy()]
     starts, sizes = table.ends[place], np.diff(table.ends)[place]
     ids = gather(table.ids, starts, sizes)
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    cuts = ends[np.concatenate([firsts, [len(codes)]])]
+    cuts = np.concatenate([[0], np.cumsum(sizes)])[ends]
     return [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
 
 

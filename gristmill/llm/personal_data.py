@@ -249,9 +249,10 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Spans that overlap are replaced together, under the kind of the first.
     """
-    marked = docs.withColumn("_row", F.struct(*[F.col(f"`{c}`") for c in docs.columns]))
-    model = train(find(docs.select(F.lit(0).alias("_row"), text_col), "_row", text_col))
-    found = find(marked.select("_row", text_col), "_row", text_col)
+    marked = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), text_col)
+    # Written with the rows, so that each text is searched once.
+    found = staged(find(marked, "_row", text_col), "personal-data")
+    model = train(found)
     spans = F.array_sort(F.transform(F.concat("base", secrets(model)), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
