@@ -1,12 +1,15 @@
 """An inverted index kept current as corpus files arrive.
 
 The finished index is stored in parts, by a hash of the term. A batch rewrites only the parts that
-hold a term of its documents, or a term of the version that a re-delivered document replaces;
-the other parts stay as earlier batches wrote them. The record of known documents lists the parts
-that each one's terms fall into, so replaced postings are found without a search.
+hold a term of its files, or a term of the version that a re-delivered file replaces; the other
+parts stay as earlier batches wrote them. The record of known files lists the parts that each one's
+terms fall into, so replaced postings are found without a search.
+
+Files of one name in different folders are one document, as in an index built at once. Each is still
+replaced by itself, so the counts of every file are stored beside the finished postings.
 
 A batch takes a version number of its own and counts once its map of parts is committed. A batch that
-dies half way is ignored, and one that is merged again replaces its documents by themselves.
+dies half way is ignored, and one that is merged again replaces its files by themselves.
 """
 
 from __future__ import annotations
@@ -24,11 +27,12 @@ from gristmill.streaming.merges import VersionedFolders
 CORPUS_SCHEMA = "path string, body string, modified timestamp"
 INDEX_COLUMNS = ["term", "total", "doc_freq", "avg_freq", "postings"]
 INDEX_SCHEMA = ("term string, total bigint, doc_freq bigint, avg_freq double, "
-                "postings array<struct<doc:string,tf:bigint>>, version int, part int")
+                "postings array<struct<doc:string,tf:bigint>>, files array<struct<path:string,tf:bigint>>, "
+                "version int, part int")
 
 
 class StoredIndex:
-    """An inverted index under a folder, merged by (term, doc).
+    """An inverted index under a folder, merged by (term, file).
 
     One task writes a part, so a larger corpus needs more ``parts``. Their number is fixed once the
     first documents are merged.
@@ -59,8 +63,8 @@ class StoredIndex:
                 .parquet(*[f"{self.path}/index/version={v}" for v in versions]).where(current))
 
     def _documents(self, versions: list[int]) -> DataFrame:
-        """(doc, parts) of every delivery in some versions."""
-        schema = "doc string, parts array<int>, version int"
+        """(path, doc, parts) of every delivery in some versions."""
+        schema = "path string, doc string, parts array<int>, version int"
         if not versions:
             return self.spark.createDataFrame([], schema)
         return (self.spark.read.schema(schema).parquet(f"{self.path}/documents")
@@ -79,26 +83,30 @@ class StoredIndex:
         return self.current().select("term", "doc_freq", idf.alias("idf"))
 
     def merge(self, docs: DataFrame) -> None:
-        """Merge documents (doc, body), one row each, in place of earlier ones of the same name."""
+        """Merge files (path, body), one row each, in place of earlier ones of the same path."""
         n_docs, held = self._state()
         known = self._documents(self.versions.committed())
         version = self.versions.claim()
         # The hash that Spark shuffles by, so that the task that builds a part also writes it.
         part = F.pmod(F.hash("term"), F.lit(self.parts))
-        tf = text.stage_shared(text.term_frequencies(text.tokenize(docs)), "arrived-terms")
-        parts = tf.groupBy("doc").agg(F.collect_set(part).alias("parts"))
-        docs.select("doc").join(parts, "doc", "left").write.parquet(
-            f"{self.path}/documents/version={version}")
+        tf = text.stage_shared(text.term_frequencies(text.tokenize(docs, "path"))
+                               .withColumnRenamed("doc", "path"), "arrived-terms")
+        parts = tf.groupBy("path").agg(F.collect_set(part).alias("parts"))
+        (docs.select("path", text.base_name(F.col("path")).alias("doc")).join(parts, "path", "left")
+         .write.parquet(f"{self.path}/documents/version={version}"))
         arrived = self._documents([version])
-        replaced = known.join(arrived.select("doc"), "doc", "left_semi")
+        replaced = known.join(arrived.select("path"), "path", "left_semi")
         touched = [r[0] for r in arrived.union(replaced).select(F.explode("parts")).distinct().collect()]
-        n_docs += arrived.join(known, "doc", "left_anti").count()
+        n_docs += arrived.select("doc").distinct().join(known, "doc", "left_anti").count()
         if touched:
             old = (self._rows({p: v for p, v in held.items() if p in touched})
-                   .select("term", F.explode("postings").alias("p")).select("term", "p.doc", "p.tf")
-                   .join(arrived.select("doc"), "doc", "left_anti"))
-            postings = old.select("term", "doc", "tf").union(tf.select("term", "doc", "tf"))
-            (text.inverted_index(postings.repartition(self.parts, "term")).withColumn("part", part)
+                   .select("term", F.explode("files").alias("f")).select("term", "f.path", "f.tf")
+                   .join(arrived.select("path"), "path", "left_anti"))
+            files = (old.select("term", "path", "tf").union(tf.select("term", "path", "tf"))
+                     .repartition(self.parts, "term"))
+            postings = files.groupBy("term", text.base_name(F.col("path")).alias("doc")).agg(F.sum("tf").alias("tf"))
+            counts = files.groupBy("term").agg(F.collect_list(F.struct("path", "tf")).alias("files"))
+            (text.inverted_index(postings).join(counts, "term").withColumn("part", part)
              .write.partitionBy("part").parquet(f"{self.path}/index/version={version}"))
             held = held | dict.fromkeys(touched, version)
         state = self.spark.createDataFrame([(n_docs, held)], "n_docs bigint, held map<int,int>")
@@ -106,10 +114,10 @@ class StoredIndex:
 
 
 def newest_files(batch: DataFrame) -> DataFrame:
-    """(doc, body) of the files of a batch; of a file delivered twice the newest one."""
-    files = batch.select(text.base_name(F.col("path")).alias("doc"), "body", "modified")
-    files = files.where(~F.col("doc").startswith("_") & ~F.col("doc").startswith("."))
-    return files.groupBy("doc").agg(F.max_by("body", F.struct("modified", "body")).alias("body"))
+    """(path, body) of the files of a batch; of a file delivered twice the newest one."""
+    name = text.base_name(F.col("path"))
+    files = batch.where(~name.startswith("_") & ~name.startswith("."))
+    return files.groupBy("path").agg(F.max_by("body", F.struct("modified", "body")).alias("body"))
 
 
 def index_stream(spark: SparkSession, source: str, root: str, checkpoint: str,

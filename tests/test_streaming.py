@@ -104,7 +104,7 @@ def test_incremental_index_replaces_redelivered_files(spark, scratch):
 
 
 def test_index_merge_rewrites_only_the_parts_it_touches(spark, scratch):
-    schema = "doc string, body string"
+    schema = "path string, body string"
     index = corpus_index.StoredIndex(spark, f"{scratch}/index", parts=16)
     index.merge(spark.createDataFrame([("a", " ".join(map(str, range(200)))), ("b", "0 1")], schema))
     before = index._state()[1]
@@ -124,6 +124,19 @@ def test_index_merge_rewrites_only_the_parts_it_touches(spark, scratch):
     assert index.document_count() == 2
 
 
+def test_files_of_one_name_are_one_document_and_replaced_apart(spark, scratch):
+    from gristmill.operators import text
+    index = corpus_index.StoredIndex(spark, f"{scratch}/index", parts=4)
+    schema = "path string, body string"
+    first = [("a/x.txt", "one two"), ("b/x.txt", "two two"), ("b/y.txt", "one")]
+    index.merge(spark.createDataFrame(first, schema))
+    index.merge(spark.createDataFrame([("b/x.txt", "two three")], schema))
+    files = spark.createDataFrame([first[0], ("b/x.txt", "two three"), first[2]], schema)
+    whole = text.inverted_index(text.term_frequencies(text.tokenize(text.documents(files))))
+    assert sorted(index.current().collect()) == sorted(whole.select(*corpus_index.INDEX_COLUMNS).collect())
+    assert index.document_count() == 2
+
+
 def test_upsert_keeps_newest_row(spark, scratch):
     parts = [[("1|A|x|2|p|1.00|S|c|",), ("2|B|x|3|p|2.00|S|c|",)],
              [("1|A|x|2|p|5.00|S|c|",), ("bad",)]]
