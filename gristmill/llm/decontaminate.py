@@ -3,8 +3,9 @@
 A text is compared in windows as long as the item. Windows are placed wherever the text shares
 a five-word shingle with an item, since no other window can be similar. Each window gets a
 128-bit SimHash of its shingles. The items' fingerprints lie in a multi-index: eight tables of
-16-bit blocks, each also listing values up to three bits off. Two fingerprints within 31 bits
-agree in some block up to three bits, so the tables return every item within that radius. The
+16-bit blocks, in which a window looks up its own values and all those up to three bits off. Two
+fingerprints within 31 bits agree in some block up to three bits, so the tables return every item
+within that radius. The
 weighted Jaccard similarity of the shingles, counted with their repeats, then decides exactly.
 At a similarity of 0.8 fingerprints differ in 19 bits on average, with a deviation of 4.
 
@@ -31,9 +32,14 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BLOCKS, OFF = 8, 3
 RADIUS = BLOCKS * (OFF + 1) - 1
-#: Items that one pass over the texts looks for; a larger benchmark takes several passes.
-ITEMS_PER_PASS = 1000
-FILTER_BITS = 20
+#: The differences of at most ``OFF`` bits between two 16-bit values.
+NEAR = np.array([sum(1 << b for b in bits) for n in range(OFF + 1)
+                 for bits in combinations(range(16), n)], dtype=np.uint16)
+#: Bytes of items that one pass over the texts looks for, about 100,000 items of 30 words. Their index
+#: takes some 150 MB in a task. A larger benchmark takes several passes.
+PASS_BYTES = 16 << 20
+#: Table entries that are looked at together, to bound a task's memory.
+LOOKUPS = 1 << 22
 
 
 class Index(NamedTuple):
@@ -43,7 +49,7 @@ class Index(NamedTuple):
     shingles: np.ndarray
     places: np.ndarray
     lengths: np.ndarray
-    #: Which leading bits of a hash occur among the shingles.
+    #: Which leading bits of a hash occur among the shingles; a power of two long.
     filter: np.ndarray
     fingerprints: np.ndarray
     #: Items by block and value: ``members[heads[key]:heads[key + 1]]``.
@@ -71,28 +77,35 @@ def build_index(ids: np.ndarray, texts: pa.Array) -> Index | None:
     if not len(usable):
         return None
     sizes = np.diff(offsets)[usable]
-    prints = fingerprints(hashes, offsets[usable], sizes)
-    near = np.array([sum(1 << b for b in bits) for n in range(OFF + 1)
-                     for bits in combinations(range(16), n)], dtype=np.uint16)
-    keys = (prints[:, :, None] ^ near) + (np.arange(BLOCKS, dtype=np.int64) << 16)[None, :, None]
-    order = np.argsort(keys.ravel(), kind="stable")
-    heads = np.searchsorted(keys.ravel()[order], np.arange((BLOCKS << 16) + 1))
-    members = np.repeat(np.arange(len(usable)), BLOCKS * len(near))[order].astype(np.int32)
+    prints = np.concatenate([fingerprints(hashes, offsets[usable[i:i + 4096]], sizes[i:i + 4096])
+                             for i in range(0, len(usable), 4096)])
+    keys = (prints + (np.arange(BLOCKS, dtype=np.int64) << 16)).ravel()
+    order = np.argsort(keys, kind="stable")
+    heads = np.searchsorted(keys[order], np.arange((BLOCKS << 16) + 1)).astype(np.int32)
+    members = (order // BLOCKS).astype(np.int32)
 
     at = np.concatenate([np.arange(offsets[i], offsets[i + 1]) for i in usable])
-    triples = np.unique(np.stack([hashes[at].view(np.int64), at - np.repeat(offsets[usable], sizes),
-                                  np.repeat(sizes, sizes)], axis=1), axis=0)
-    triples = triples[np.argsort(triples[:, 0].view(np.uint64), kind="stable")]
-    known = np.zeros(1 << FILTER_BITS, dtype=bool)
-    known[hashes[at] >> np.uint64(64 - FILTER_BITS)] = True
+    places = (at - np.repeat(offsets[usable], sizes)).astype(np.int32)
+    lengths = np.repeat(sizes, sizes).astype(np.int32)
+    by_hash = np.lexsort((lengths, places, hashes[at]))
+    shingles, places, lengths = hashes[at][by_hash], places[by_hash], lengths[by_hash]
+    new = np.append(True, (np.diff(shingles) != 0) | (np.diff(places) != 0) | (np.diff(lengths) != 0))
+    # Eight places for each shingle, so that few others pass.
+    known = np.zeros(1 << (8 * len(at)).bit_length(), dtype=bool)
+    known[_leading(hashes[at], known)] = True
     weights = [np.unique(hashes[offsets[i]:offsets[i + 1]], return_counts=True) for i in usable]
-    return Index(ids[usable], triples[:, 0].view(np.uint64), triples[:, 1], triples[:, 2], known,
+    return Index(ids[usable], shingles[new], places[new], lengths[new], known,
                  prints, heads, members, weights)
 
 
+def _leading(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The places of hashes in a table whose length is a power of two."""
+    return hashes >> np.uint64(65 - len(table).bit_length())
+
+
 def _windows(hashes: np.ndarray, offsets: np.ndarray, index: Index) -> np.ndarray:
     """Distinct (row, start, size) of the windows that share a shingle with an item in place."""
-    at = np.flatnonzero(index.filter[hashes >> np.uint64(64 - FILTER_BITS)])
+    at = np.flatnonzero(index.filter[_leading(hashes, index.filter)])
     low, high = (np.searchsorted(index.shingles, hashes[at], side) for side in ("left", "right"))
     times = high - low
     ends = np.cumsum(times)
@@ -111,24 +124,32 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / (a[1].sum() + b[1].sum() - shared))
 
 
+def _candidates(prints: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a window's fingerprint and an item's that differ in at most ``RADIUS`` bits."""
+    keys = ((prints[:, :, None] ^ NEAR) + (np.arange(BLOCKS, dtype=np.int32) << 16)[None, :, None]).ravel()
+    first = index.heads[keys]
+    counts = index.heads[keys + 1] - first
+    held = np.flatnonzero(counts)
+    first, counts = first[held].astype(np.int64), counts[held]
+    ends = np.cumsum(counts, dtype=np.int64)
+    items = index.members[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + counts, counts)]
+    windows = np.repeat(held // (BLOCKS * len(NEAR)), counts)
+    near = np.bitwise_count(prints[windows] ^ index.fingerprints[items]).sum(axis=1) <= RADIUS
+    # A pair may agree in several blocks.
+    return np.divmod(np.unique(windows[near] * len(index.ids) + items[near]), len(index.ids))
+
+
 def search(texts: pa.Array, index: Index) -> list[tuple[int, int, int, float]]:
     """The best window of each (text, item) pair that is similar enough: row, item, first word
     of the window, and similarity."""
     hashes, offsets = ngrams(Words(*utf8_bytes(texts), folded=True), SHINGLE)
     windows = _windows(hashes, offsets, index)
     best: dict[tuple[int, int], tuple[float, int]] = {}
-    for part in np.array_split(windows, len(windows) // 4096 + 1):
-        if not len(part):
-            continue
-        prints = fingerprints(hashes, part[:, 1], part[:, 2])
-        keys = prints + (np.arange(BLOCKS, dtype=np.int64) << 16)
-        counts = (index.heads[keys + 1] - index.heads[keys]).ravel()
-        ends = np.cumsum(counts)
-        items = index.members[np.arange(ends[-1]) + np.repeat(index.heads[keys].ravel() - ends + counts, counts)]
-        pairs = np.unique(np.repeat(np.arange(len(part)), BLOCKS).repeat(counts) * len(index.ids) + items)
-        window, item = np.divmod(pairs, len(index.ids))
-        off = np.bitwise_count(prints[window] ^ index.fingerprints[item]).sum(axis=1)
-        for w, i in zip(window[off <= RADIUS].tolist(), item[off <= RADIUS].tolist()):
+    step = max(1, LOOKUPS // (BLOCKS * len(NEAR) + len(index.ids)))
+    for low in range(0, len(windows), step):
+        part = windows[low:low + step]
+        pairs = _candidates(fingerprints(hashes, part[:, 1], part[:, 2]), index)
+        for w, i in zip(*(x.tolist() for x in pairs)):
             row, start, size = part[w].tolist()
             found = similarity(np.unique(hashes[start:start + size], return_counts=True), index.weights[i])
             if found >= SIMILARITY and (found, -start) > best.get((row, i), (0.0, 0)):
@@ -137,9 +158,9 @@ def search(texts: pa.Array, index: Index) -> list[tuple[int, int, int, float]]:
 
 
 def _indexes(items: DataFrame, item_id: str, text_col: str) -> Iterator[Index]:
-    """One index for each pass, of about ``ITEMS_PER_PASS`` items."""
+    """One index for each pass, of about ``PASS_BYTES`` of items."""
     items = items.select(F.col(item_id).cast("long").alias("id"), F.col(text_col).alias("text"))
-    passes = -(-items.count() // ITEMS_PER_PASS)
+    passes = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES)
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k).toArrow().combine_chunks()
         index = build_index(rows["id"].to_numpy(), rows["text"].combine_chunks()) if rows.num_rows else None

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from gristmill.llm import decontaminate
 
@@ -35,8 +36,36 @@ def test_items_are_found_where_they_lie(spark):
 def test_benchmarks_of_several_passes_and_empty_tables(spark, monkeypatch):
     docs = spark.createDataFrame(_docs(), "doc_id long, text string")
     items = spark.createDataFrame(list(enumerate(ITEMS)), "item_id long, text string")
-    monkeypatch.setattr(decontaminate, "ITEMS_PER_PASS", 2)
+    monkeypatch.setattr(decontaminate, "PASS_BYTES", 300)
     assert decontaminate.leaks(docs, items).count() == 7
     assert decontaminate.leaks(docs, items.limit(0)).count() == 0
     assert decontaminate.without_leaks(docs, items.limit(0)).count() == len(_docs())
     assert decontaminate.leaks(docs.limit(0), items).count() == 0
+
+
+def _best_window(text, item):
+    """The highest weighted Jaccard similarity of an item and any window of its length, by brute force."""
+    def bag(words):
+        return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+    words, wanted = text.split(), item.split()
+    scores = [0.0]
+    for start in range(len(words) - 4):
+        a, b = bag(words[start:start + len(wanted)]), bag(wanted)
+        scores.append((a & b).total() / (a | b).total())
+    return max(scores)
+
+
+def test_the_items_found_are_those_that_brute_force_finds(spark):
+    pick = random.Random(8)
+    items = [prose(pick.randint(20, 70)) for _ in range(40)]
+    texts = []
+    for _ in range(150):
+        words = pick.choice(items).split()
+        for place in pick.sample(range(len(words)), pick.randint(0, 3)):
+            words[place] = "changed"
+        texts.append(" ".join([prose(pick.randint(1, 30)), *words, prose(pick.randint(1, 30))]))
+    expected = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if _best_window(t, item) >= 0.8}
+    found = decontaminate.leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert 50 < len(expected) < 150
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
