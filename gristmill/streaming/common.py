@@ -17,27 +17,52 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 
 
+#: Bytes of files in a batch, unless a job sets a number of files. A batch has fixed costs, such as
+#: saving the state, so their number should follow the size of what arrives, not its number of files.
+BATCH_BYTES = 512 * 1024 * 1024
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep large streaming state (seen keys, running counts) in RocksDB, off the JVM heap,
-    unless the session already names a state store provider."""
+    unless the session already names a state store provider. A batch then saves what it changed,
+    not the whole state."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
+def start_stateful(spark: SparkSession, writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
+    """Start a query that keeps state, cut into at most two parts for each core.
+
+    Every batch opens and saves each part, whether it holds much or little, so more parts only cost
+    time. A query that resumes keeps the number of parts it began with.
+    """
+    key = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(usual), 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start(path)
+    finally:
+        spark.conf.set(key, usual)
 
 
 def read_stream(spark: SparkSession, folder: str, schema: str, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the rows of Parquet files arriving in ``folder``."""
+    """A stream of the rows of Parquet files arriving in ``folder``, in batches of a number of files
+    or, without one, of :data:`BATCH_BYTES`."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(folder)
 
 

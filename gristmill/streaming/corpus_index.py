@@ -134,5 +134,5 @@ def index_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
 def incremental_corpus_index(spark: SparkSession, root: str) -> DataFrame:
     out = work_path(spark, "incremental_corpus_index")
     run_to_end(index_stream(spark, f"{root.rstrip('/')}/corpus_files.parquet", f"{out}/index",
-                            f"{out}/checkpoint", max_files=1))
+                            f"{out}/checkpoint"))
     return StoredIndex(spark, f"{out}/index").current()
