@@ -15,7 +15,7 @@ from gristmill.functions import logformat
 from gristmill.operators import weblogs
 from gristmill.session import work_path
 from gristmill.streaming.common import (changelog_writer, latest_rows, read_stream,
-                                        run_to_end, table_folder_and_glob, use_rocksdb_state)
+                                        run_to_end, start_stateful, table_folder_and_glob, use_rocksdb_state)
 
 LOG_SCHEMA = "log_file string, line_no bigint, line string"
 
@@ -25,11 +25,15 @@ def _source(spark: SparkSession, source: str, max_files: int | None) -> DataFram
     return read_stream(spark, folder, LOG_SCHEMA, glob, max_files)
 
 
+def _valid(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Valid lines, parsed, projected to ``columns``."""
+    parsed = weblogs.with_log_fields(lines, columns, weblogs.KEYS)
+    return parsed.where(F.col("ts").isNotNull()).select(*weblogs.KEYS, *columns)
+
+
 def _typed(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Valid lines, parsed, projected to ``columns``, each (log_file, line_no) once."""
-    parsed = weblogs.with_log_fields(lines, columns, weblogs.KEYS)
-    return parsed.where(F.col("ts").isNotNull()).select(*weblogs.KEYS, *columns) \
-        .dropDuplicates(weblogs.KEYS)
+    return _valid(lines, columns).dropDuplicates(weblogs.KEYS)
 
 
 def ingest_stream(spark: SparkSession, source: str, table_path: str, quarantine_path: str,
@@ -60,15 +64,16 @@ def count_stream(spark: SparkSession, source: str, result_path: str, checkpoint:
     """
     use_rocksdb_state(spark)
     lines = _source(spark, source, max_files)
+    read = _typed
     if key == "hour":
-        rows = _typed(lines, ["ts", "client_ip"]).withColumn(
+        rows = read(lines, ["ts", "client_ip"]).withColumn(
             "hour", logformat.hour_key(F.col("ts"), tz, spark.conf.get("spark.sql.session.timeZone")))
     else:
-        rows = _typed(lines, [key, "client_ip"])
+        rows = read(lines, [key, "client_ip"])
     rows = rows.where(F.col(key).isNotNull())
     if distinct_clients:
         rows = rows.select(key, "client_ip").dropDuplicates([key, "client_ip"])
-    return _start_counts(rows, key, result_path, checkpoint, available_now)
+    return _start_counts(spark, rows, key, result_path, checkpoint, available_now)
 
 
 def delivery_count_stream(spark: SparkSession, source: str, result_path: str, checkpoint: str,
@@ -87,16 +92,17 @@ def delivery_count_stream(spark: SparkSession, source: str, result_path: str, ch
     rows = (rows.where(F.col("ts").isNotNull() & F.col("request").isNotNull()).drop("ts")
             .withWatermark("delivered_at", horizon)
             .dropDuplicatesWithinWatermark([*weblogs.KEYS, "_text"]))
-    return _start_counts(rows, "request", result_path, checkpoint, available_now)
+    return _start_counts(spark, rows, "request", result_path, checkpoint, available_now)
 
 
-def _start_counts(rows: DataFrame, key: str, result_path: str, checkpoint: str, available_now: bool):
+def _start_counts(spark: SparkSession, rows: DataFrame, key: str, result_path: str, checkpoint: str,
+                  available_now: bool):
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(changelog_writer(result_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_stateful(spark, writer)
 
 
 def current_counts(spark: SparkSession, result_path: str, key: str) -> DataFrame:
@@ -122,7 +128,7 @@ def _counts(spark: SparkSession, root: str, name: str, key: str,
             distinct_clients: bool = False) -> DataFrame:
     out = work_path(spark, name)
     run_to_end(count_stream(spark, _table(root), f"{out}/result", f"{out}/checkpoint", key,
-                            max_files=1, distinct_clients=distinct_clients))
+                            distinct_clients=distinct_clients))
     return current_counts(spark, f"{out}/result", key)
 
 

@@ -42,6 +42,11 @@ def counts(df):
     return {r[0]: r[1] for r in df.collect()}
 
 
+def test_hourly_hits_take_small_files_together(spark, log_root, started):
+    assert counts(log_streams.streaming_hourly_hits(spark, log_root)) == {f"201309180{h}": 10 for h in range(4)}
+    assert batches(started[0]) == 1
+
+
 def test_corpus_index_takes_small_files_together(spark, scratch, started):
     docs = spark.range(10).select(F.format_string("in/%d.txt", "id").alias("path"), F.lit("word").alias("body"),
                                   F.timestamp_seconds("id").alias("modified"))
