@@ -15,7 +15,7 @@ from gristmill.operators import neighbours as nbr
 from gristmill.session import work_path
 from gristmill.sources.tables import read_table
 from gristmill.streaming.common import (changelog_writer, latest_rows, read_stream, run_to_end,
-                                        table_folder_and_glob, use_rocksdb_state)
+                                        start_stateful, table_folder_and_glob, use_rocksdb_state)
 
 POINT_SCHEMA = "point_id bigint, line string"
 
@@ -43,7 +43,7 @@ def scoring_stream(spark: SparkSession, train_path: str, query_source: str, resu
     for writer, name in ((labels, "labels"), (quarantine, "quarantine")):
         writer = writer.option("checkpointLocation", f"{checkpoint}/{name}")
         writer = writer.trigger(availableNow=True) if available_now else writer
-        started.append(writer.start())
+        started.append(start_stateful(spark, writer))
     return started
 
 
@@ -51,8 +51,7 @@ def streaming_knn_scoring(spark: SparkSession, root: str) -> DataFrame:
     out = work_path(spark, "streaming_knn_scoring")
     base = root.rstrip("/")
     for q in scoring_stream(spark, f"{base}/train_points.parquet", f"{base}/query_points.parquet",
-                            f"{out}/labels", f"{out}/quarantine", f"{out}/checkpoint",
-                            max_files=1):
+                            f"{out}/labels", f"{out}/quarantine", f"{out}/checkpoint"):
         run_to_end(q)
     return latest_rows(spark, f"{out}/labels", ["point_id"], ["label", "votes"])
 
@@ -78,7 +77,7 @@ def label_share_stream(spark: SparkSession, train_path: str, query_source: str,
 
     writer = queries.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_stateful(spark, writer)
 
 
 def label_shares(spark: SparkSession, batches_path: str, train: DataFrame) -> DataFrame:

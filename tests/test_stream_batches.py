@@ -47,6 +47,16 @@ def test_hourly_hits_take_small_files_together(spark, log_root, started):
     assert batches(started[0]) == 1
 
 
+def test_knn_scoring_takes_small_files_together(spark, scratch, started):
+    points = lambda n: spark.range(n).select(F.col("id").alias("point_id"), F.format_string(
+        "%d,0,0,0,%s", F.col("id"), F.when(F.col("id") < 10, "low").otherwise("high")).alias("line"))
+    points(20).write.parquet(f"{scratch}/train_points.parquet")
+    points(20).repartition(FILES).write.parquet(f"{scratch}/query_points.parquet")
+    got = counts(point_streams.streaming_knn_scoring(spark, scratch))
+    assert got == {i: "low" if i < 10 else "high" for i in range(20)}
+    assert [batches(q) for q in started] == [1, 1]
+
+
 def test_corpus_index_takes_small_files_together(spark, scratch, started):
     docs = spark.range(10).select(F.format_string("in/%d.txt", "id").alias("path"), F.lit("word").alias("body"),
                                   F.timestamp_seconds("id").alias("modified"))
