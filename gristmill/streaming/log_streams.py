@@ -49,7 +49,7 @@ def ingest_stream(spark: SparkSession, source: str, table_path: str, quarantine_
         writer = frame.writeStream.format("parquet").option(
             "checkpointLocation", f"{checkpoint}/{name}").outputMode("append")
         writer = writer.trigger(availableNow=True) if available_now else writer
-        started.append(writer.start(path))
+        started.append(start_stateful(spark, writer, path))
     return started
 
 
@@ -119,7 +119,7 @@ def _table(root: str) -> str:
 def streaming_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = work_path(spark, "streaming_log_ingest")
     for q in ingest_stream(spark, _table(root), f"{out}/typed", f"{out}/quarantine",
-                           f"{out}/checkpoint", max_files=1):
+                           f"{out}/checkpoint"):
         run_to_end(q)
     return spark.read.parquet(f"{out}/typed")
 

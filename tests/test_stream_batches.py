@@ -47,6 +47,11 @@ def test_hourly_hits_take_small_files_together(spark, log_root, started):
     assert batches(started[0]) == 1
 
 
+def test_log_ingest_takes_small_files_together(spark, log_root, started):
+    assert log_streams.streaming_log_ingest(spark, log_root).count() == 40
+    assert [batches(q) for q in started] == [1, 1]
+
+
 def test_knn_scoring_takes_small_files_together(spark, scratch, started):
     points = lambda n: spark.range(n).select(F.col("id").alias("point_id"), F.format_string(
         "%d,0,0,0,%s", F.col("id"), F.when(F.col("id") < 10, "low").otherwise("high")).alias("line"))
