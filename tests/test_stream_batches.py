@@ -52,6 +52,11 @@ def test_resource_hits_take_small_files_together(spark, log_root, started):
     assert batches(started[0]) == 1
 
 
+def test_agent_hits_take_small_files_together(spark, log_root, started):
+    assert counts(log_streams.streaming_agent_hits(spark, log_root)) == dict.fromkeys(AGENTS, 20)
+    assert batches(started[0]) == 1
+
+
 def test_log_ingest_takes_small_files_together(spark, log_root, started):
     assert log_streams.streaming_log_ingest(spark, log_root).count() == 40
     assert [batches(q) for q in started] == [1, 1]
