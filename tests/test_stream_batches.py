@@ -62,6 +62,25 @@ def test_log_ingest_takes_small_files_together(spark, log_root, started):
     assert [batches(q) for q in started] == [1, 1]
 
 
+def test_state_has_few_parts_for_each_core(spark, log_root):
+    """Each delivery is a batch of its own, however small, and opens every part."""
+    key = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, "40")
+    try:
+        feed = f"{log_root}/feed"
+        (spark.read.parquet(f"{log_root}/access_log.parquet")
+         .withColumn("delivered_at", F.timestamp_seconds(F.lit(1_700_000_000))).write.parquet(feed))
+        query = log_streams.delivery_count_stream(spark, feed, f"{log_root}/counts", f"{log_root}/checkpoint")
+        common.run_to_end(query)
+        assert spark.conf.get(key) == "40"
+    finally:
+        spark.conf.set(key, usual)
+    assert counts(log_streams.current_counts(spark, f"{log_root}/counts", "request")) == {"/p0": 20, "/p1": 20}
+    parts = {s.numShufflePartitions for s in query.recentProgress[0].stateOperators}
+    assert parts == {2 * spark.sparkContext.defaultParallelism}
+
+
 def test_knn_scoring_takes_small_files_together(spark, scratch, started):
     points = lambda n: spark.range(n).select(F.col("id").alias("point_id"), F.format_string(
         "%d,0,0,0,%s", F.col("id"), F.when(F.col("id") < 10, "low").otherwise("high")).alias("line"))
