@@ -60,11 +60,11 @@ def count_stream(spark: SparkSession, source: str, result_path: str, checkpoint:
     each batch's changed counts to a changelog at ``result_path``.
 
     With ``distinct_clients`` the count is of distinct client addresses per key; the seen
-    (key, client) pairs are the state.
+    (key, client) pairs are the state. A copy of a line adds no client, so lines are not remembered.
     """
     use_rocksdb_state(spark)
     lines = _source(spark, source, max_files)
-    read = _typed
+    read = _valid if distinct_clients else _typed
     if key == "hour":
         rows = read(lines, ["ts", "client_ip"]).withColumn(
             "hour", logformat.hour_key(F.col("ts"), tz, spark.conf.get("spark.sql.session.timeZone")))

@@ -62,6 +62,13 @@ def test_log_ingest_takes_small_files_together(spark, log_root, started):
     assert [batches(q) for q in started] == [1, 1]
 
 
+def test_unique_clients_remember_clients_only(spark, log_root, started):
+    assert counts(log_streams.streaming_unique_clients(spark, log_root)) == {"/p0": 3, "/p1": 3}
+    # Pairs of page and client, and counts of pages.
+    kept = [s.numRowsTotal for s in started[0].recentProgress[0].stateOperators]
+    assert sorted(kept) == [2, 6]
+
+
 def test_state_has_few_parts_for_each_core(spark, log_root):
     """Each delivery is a batch of its own, however small, and opens every part."""
     key = "spark.sql.shuffle.partitions"
