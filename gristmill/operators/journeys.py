@@ -132,8 +132,8 @@ def _steps(logs: DataFrame) -> DataFrame:
     counts = views.groupBy(*slot).agg(F.count(F.lit(1)).alias("_n")).join(slots, slot)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(in_visit), F.lit(0))).drop("_n")
     nth = F.row_number().over(Window.partitionBy(*slot).orderBy(*IN_ORDER))
-    # Agents can be very long, so a digest stands for the visitor.
-    visitor = F.sha2(F.concat(F.length("client_ip").cast("string"), F.lit(":"), *VISITOR), 256)
+    # Agents can be very long, so 16 bytes of a digest stand for the visitor.
+    visitor = F.substring(F.unhex(F.sha2(F.concat(F.length("client_ip").cast("string"), F.lit(":"), *VISITOR), 256)), 1, 16)
     return views.withColumn("_nth", nth).join(offsets, slot).select(
         visitor.alias("visitor"), F.col("_visit").alias("visit"), (F.col("_before") + F.col("_nth")).alias("place"), "path")
 
@@ -154,7 +154,8 @@ def frequent_click_paths(logs: DataFrame, min_share: float = 0.001) -> DataFrame
     results = []
     while True:
         frequent = stage_shared(
-            found.select("path", *visit).distinct().groupBy("path", "visitor").agg(F.count(F.lit(1)).alias("_visits"))
+            # A visitor has few visits, so their set is small, and the rows are shuffled once.
+            found.groupBy("path", "visitor").agg(F.size(F.collect_set("visit")).alias("_visits"))
             .groupBy("path").agg(F.count(F.lit(1)).alias("visitors"), F.sum("_visits").alias("sessions")).where(enough),
             "frequent-paths")
         results.append(frequent)
@@ -162,7 +163,9 @@ def frequent_click_paths(logs: DataFrame, min_share: float = 0.001) -> DataFrame
             break
         found = stage_shared(found.join(frequent.select("path"), "path", "left_semi"), "frequent-steps")
         after = found.select(*visit, (F.col("place") - 1).alias("place"), F.slice("path", -1, 1).alias("_next"))
-        found = found.join(after, [*visit, "place"]).select(*visit, "place", F.concat("path", "_next").alias("path"))
+        # Read twice: for the frequent ones, and to go on from those.
+        found = stage_shared(found.join(after, [*visit, "place"])
+                             .select(*visit, "place", F.concat("path", "_next").alias("path")), "longer-steps")
     # Single pages only serve to build the rest.
     longer = results[1:] or results
     out = longer[0]

@@ -145,3 +145,16 @@ def test_phrases_are_found_from_the_stored_positions(spark, scratch):
     one = {("one", 2, 2), ("four", 2, 2)}
     assert got == {(p, *r) for p in ("ka lo", "ka  lo") for r in one} | {
         ("ka ka", "one", 2, 1), ("lo", "one", 3, 1), ("lo", "two", 1, 2), ("lo", "four", 2, 3)}
+
+
+def test_steps_are_shuffled_once_to_count_their_visitors(logs, monkeypatch):
+    plans, stage = [], journeys.stage_shared
+
+    def seen(df, name):
+        if name == "frequent-paths":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df, name)
+    monkeypatch.setattr(journeys, "stage_shared", seen)
+    journeys.frequent_click_paths(logs)
+    # By path and visitor, and then the counts by path.
+    assert plans and {p.count("Exchange hashpartitioning") for p in plans} == {2}
