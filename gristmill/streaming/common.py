@@ -100,3 +100,9 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str],
     log = spark.read.parquet(path)
     newest = F.max_by(F.struct(*values), F.col("_batch"))
     return log.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[f"_v.{v}" for v in values])
+
+
+def summed_rows(spark: SparkSession, path: str, key: str, value: str, name: str) -> DataFrame:
+    """The sum of each key's values, one a batch, in a changelog written by :func:`changelog_writer`.
+    Rows that a replayed batch appended again count once."""
+    return spark.read.parquet(path).dropDuplicates([key, "_batch"]).groupBy(key).agg(F.sum(value).alias(name))

@@ -1,24 +1,31 @@
 """Streaming access-log jobs: exactly-once ingest and running traffic counts.
 
 Lines may arrive in any order and batch split, and a re-delivered copy of a
-(log_file, line_no) may come in a later batch; a streaming ``dropDuplicates`` on that key
-keeps every line once across batches and restarts. Counts carry no watermark: a line hours
+(log_file, line_no) may come in a later batch; the stream's state keeps every line once across
+batches and restarts. Counts carry no watermark: a line hours
 late still lands in its own event hour, whose count is revised.
 """
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.functions import logformat
 from gristmill.operators import weblogs
 from gristmill.session import work_path
-from gristmill.streaming.common import (changelog_writer, latest_rows, read_stream,
-                                        run_to_end, start_stateful, table_folder_and_glob, use_rocksdb_state)
+from gristmill.streaming.common import (changelog_writer, latest_rows, read_stream, run_to_end,
+                                        start_stateful, summed_rows, table_folder_and_glob, use_rocksdb_state)
 
 LOG_SCHEMA = "log_file string, line_no bigint, line string"
 
+#: Successive lines of a log file that are remembered together, with one bit for each.
+BLOCK_LINES = 8192
+
 
 def _source(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     folder, glob = table_folder_and_glob(spark, source)
@@ -53,27 +60,56 @@ def ingest_stream(spark: SparkSession, source: str, table_path: str, quarantine_
     return started
 
 
+def _count_new_lines(_, chunks, state):
+    """Count the lines of one block that no earlier batch held, by their key, and remember them."""
+    seen = np.zeros(BLOCK_LINES, bool)
+    if state.exists:
+        packed = np.frombuffer(zlib.decompress(state.get[0]), np.uint8)
+        seen = np.unpackbits(packed).astype(bool)
+    for rows in chunks:
+        places, first = np.unique(rows["place"].to_numpy(), return_index=True)
+        new = ~seen[places]
+        seen[places] = True
+        added = rows["key"].iloc[first[new]].value_counts()
+        yield pd.DataFrame({"key": added.index, "added": added.to_numpy()})
+    state.update((zlib.compress(np.packbits(seen).tobytes(), 1),))
+
+
+def _new_line_counts(rows: DataFrame, key: str) -> DataFrame:
+    """How many lines each batch adds to a key, in parts (key, added). Each (log_file, line_no) counts once.
+
+    The state is a bit for each line, in blocks of :data:`BLOCK_LINES`, so it is read and saved once
+    for a block and not for every line.
+    """
+    line = F.col("line_no")
+    placed = rows.select("log_file", F.floor(line / BLOCK_LINES).alias("block"),
+                         F.coalesce(F.pmod(line, F.lit(BLOCK_LINES)), F.lit(0)).cast("int").alias("place"),
+                         F.col(key).alias("key"))
+    return placed.groupBy("log_file", "block").applyInPandasWithState(
+        _count_new_lines, "key string, added bigint", "seen binary", "append", "NoTimeout").withColumnRenamed("key", key)
+
+
 def count_stream(spark: SparkSession, source: str, result_path: str, checkpoint: str,
                  key: str, max_files: int | None = None, distinct_clients: bool = False,
                  tz: str = "UTC", available_now: bool = True):
-    """Keep a running count per ``key`` (request, agent or hour) in durable state and append
-    each batch's changed counts to a changelog at ``result_path``.
+    """Keep a running count per ``key`` (request, agent or hour) across batches and restarts, in a
+    changelog at ``result_path`` that :func:`current_counts` reads.
 
+    Each batch appends what it adds to the counts; the lines counted so far are the state.
     With ``distinct_clients`` the count is of distinct client addresses per key; the seen
     (key, client) pairs are the state. A copy of a line adds no client, so lines are not remembered.
     """
     use_rocksdb_state(spark)
     lines = _source(spark, source, max_files)
-    read = _valid if distinct_clients else _typed
+    columns = ["ts" if key == "hour" else key, *(["client_ip"] if distinct_clients else [])]
+    rows = _valid(lines, columns)
     if key == "hour":
-        rows = read(lines, ["ts", "client_ip"]).withColumn(
+        rows = rows.withColumn(
             "hour", logformat.hour_key(F.col("ts"), tz, spark.conf.get("spark.sql.session.timeZone")))
-    else:
-        rows = read(lines, [key, "client_ip"])
-    rows = rows.where(F.col(key).isNotNull())
     if distinct_clients:
-        rows = rows.select(key, "client_ip").dropDuplicates([key, "client_ip"])
-    return _start_counts(spark, rows, key, result_path, checkpoint, available_now)
+        rows = rows.where(F.col(key).isNotNull()).select(key, "client_ip").dropDuplicates([key, "client_ip"])
+        return _start_counts(spark, rows, key, result_path, checkpoint, available_now)
+    return _start_additions(spark, _new_line_counts(rows, key), key, result_path, checkpoint, available_now)
 
 
 def delivery_count_stream(spark: SparkSession, source: str, result_path: str, checkpoint: str,
@@ -95,6 +131,17 @@ def delivery_count_stream(spark: SparkSession, source: str, result_path: str, ch
     return _start_counts(spark, rows, "request", result_path, checkpoint, available_now)
 
 
+def _start_additions(spark: SparkSession, added: DataFrame, key: str, result_path: str, checkpoint: str,
+                     available_now: bool):
+    """Append the sum of ``added`` per key of each batch to the changelog."""
+    log = changelog_writer(result_path)
+    writer = (added.writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, n: log(batch.groupBy(key).agg(F.sum("added").alias("added")), n)))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return start_stateful(spark, writer)
+
+
 def _start_counts(spark: SparkSession, rows: DataFrame, key: str, result_path: str, checkpoint: str,
                   available_now: bool):
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
@@ -107,6 +154,8 @@ def _start_counts(spark: SparkSession, rows: DataFrame, key: str, result_path: s
 
 def current_counts(spark: SparkSession, result_path: str, key: str) -> DataFrame:
     """The latest count per key from a count stream's changelog."""
+    if "added" in spark.read.parquet(result_path).columns:
+        return summed_rows(spark, result_path, key, "added", "count")
     return latest_rows(spark, result_path, [key], ["count"])
 
 

@@ -105,3 +105,9 @@ def test_corpus_index_takes_small_files_together(spark, scratch, started):
     assert corpus_index.incremental_corpus_index(spark, scratch).select("term", "total", "doc_freq").collect() == [
         ("word", 10, 10)]
     assert batches(started[0]) == 1
+
+
+def test_counted_lines_are_remembered_in_blocks(spark, log_root, started):
+    assert counts(log_streams.streaming_resource_hits(spark, log_root)) == {"/p0": 20, "/p1": 20}
+    # The 40 lines of one log file.
+    assert [s.numRowsTotal for s in started[0].recentProgress[0].stateOperators] == [1]
