@@ -111,3 +111,8 @@ def test_counted_lines_are_remembered_in_blocks(spark, log_root, started):
     assert counts(log_streams.streaming_resource_hits(spark, log_root)) == {"/p0": 20, "/p1": 20}
     # The 40 lines of one log file.
     assert [s.numRowsTotal for s in started[0].recentProgress[0].stateOperators] == [1]
+
+
+def test_lines_counted_by_agent_are_remembered_in_blocks(spark, log_root, started):
+    assert counts(log_streams.streaming_agent_hits(spark, log_root)) == dict.fromkeys(AGENTS, 20)
+    assert [s.numRowsTotal for s in started[0].recentProgress[0].stateOperators] == [1]
