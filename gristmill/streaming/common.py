@@ -28,30 +28,36 @@ ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
 BATCH_BYTES = 512 * 1024 * 1024
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
+def use_rocksdb_state(spark: SparkSession, changelog: bool = True) -> None:
     """Keep large streaming state (seen keys, running counts) in RocksDB, off the JVM heap,
     unless the session already names a state store provider. A batch then saves what it changed,
-    not the whole state."""
+    not the whole state. Without ``changelog`` it saves whole files of the store, which takes a little
+    longer, but a restart opens them as they are and need not repeat the changes."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", str(changelog).lower())
 
 
 def start_stateful(spark: SparkSession, writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
     """Start a query that keeps state, cut into at most two parts for each core.
 
     Every batch opens and saves each part, whether it holds much or little, so more parts only cost
-    time. A query that resumes keeps the number of parts it began with.
+    time. A query that resumes keeps the number of parts it began with. For the same reason, state that
+    has expired is removed by the next batch with data, not by an empty one of its own.
     """
-    key = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(key)
-    spark.conf.set(key, str(min(int(usual), 2 * spark.sparkContext.defaultParallelism)))
+    parts = "spark.sql.shuffle.partitions"
+    settings = {parts: str(min(int(spark.conf.get(parts)), 2 * spark.sparkContext.defaultParallelism)),
+                "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    usual = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         return writer.start(path)
     finally:
-        spark.conf.set(key, usual)
+        for key, value in usual.items():
+            spark.conf.set(key, value)
 
 
 def read_stream(spark: SparkSession, folder: str, schema: str, file_glob: str = "*.parquet",

@@ -119,8 +119,11 @@ def delivery_count_stream(spark: SparkSession, source: str, result_path: str, ch
     A line delivered again within ``horizon`` of its first delivery counts once. Later it is
     forgotten, so the state holds the lines of a bounded time only. The feed arrives in the order
     of ``delivered_at``; the time of the request itself plays no part.
+
+    The state is the lines alone: each batch appends what it adds to the counts. Checkpoints of
+    earlier versions, whose state held the counts too, can't be resumed.
     """
-    use_rocksdb_state(spark)
+    use_rocksdb_state(spark, changelog=False)
     folder, glob = table_folder_and_glob(spark, source)
     feed = read_stream(spark, folder, f"{LOG_SCHEMA}, delivered_at timestamp", glob, max_files)
     feed = feed.withColumn("_text", F.sha2("line", 256))
@@ -128,7 +131,8 @@ def delivery_count_stream(spark: SparkSession, source: str, result_path: str, ch
     rows = (rows.where(F.col("ts").isNotNull() & F.col("request").isNotNull()).drop("ts")
             .withWatermark("delivered_at", horizon)
             .dropDuplicatesWithinWatermark([*weblogs.KEYS, "_text"]))
-    return _start_counts(spark, rows, "request", result_path, checkpoint, available_now)
+    added = rows.select("request", F.lit(1).alias("added"))
+    return _start_additions(spark, added, "request", result_path, checkpoint, available_now)
 
 
 def _start_additions(spark: SparkSession, added: DataFrame, key: str, result_path: str, checkpoint: str,

@@ -116,3 +116,18 @@ def test_counted_lines_are_remembered_in_blocks(spark, log_root, started):
 def test_lines_counted_by_agent_are_remembered_in_blocks(spark, log_root, started):
     assert counts(log_streams.streaming_agent_hits(spark, log_root)) == dict.fromkeys(AGENTS, 20)
     assert [s.numRowsTotal for s in started[0].recentProgress[0].stateOperators] == [1]
+
+
+def test_each_delivery_takes_one_batch_and_one_state(spark, scratch):
+    """Log lines made up for the test, delivered on three days; the first comes again within a day."""
+    line = '192.0.2.1 - - [18/Sep/2013:01:00:00 +0000] "GET /p HTTP/1.1" 200 1 "-" "-"'
+    feed, day = f"{scratch}/feed", 86_400
+    for n, rows in enumerate([[1, 2], [1, 3], [4]]):
+        (spark.createDataFrame([("f", r, line) for r in rows], log_streams.LOG_SCHEMA)
+         .withColumn("delivered_at", F.timestamp_seconds(F.lit(1_700_000_000 + n * day)))
+         .write.mode("append").parquet(feed))
+        query = log_streams.delivery_count_stream(spark, feed, f"{scratch}/counts", f"{scratch}/checkpoint")
+        common.run_to_end(query)
+        assert [p.batchId for p in query.recentProgress if p.stateOperators] == [n]
+        assert [s.operatorName for s in query.recentProgress[0].stateOperators] == ["dedupeWithinWatermark"]
+    assert counts(log_streams.current_counts(spark, f"{scratch}/counts", "request")) == {"/p": 4}
