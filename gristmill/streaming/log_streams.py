@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +61,26 @@ def ingest_stream(spark: SparkSession, source: str, table_path: str, quarantine_
     return started
 
 
+def _gather(batches):
+    """Put the lines of a batch that share block and key in one row."""
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]).group_by(["log_file", "block", "key"], use_threads=False)
+        places = rows.aggregate([("place", "list")]).select(["log_file", "block", "key", "place_list"])
+        yield from places.rename_columns(["log_file", "block", "key", "places"]).combine_chunks().to_batches()
+
+
+def gathered_lines(rows: DataFrame, key: str) -> DataFrame:
+    """(log_file, block, key, places): the places of lines in their block of :data:`BLOCK_LINES`.
+
+    Lines of one key share rows, so a key, which may be a long text, is not shuffled for every line.
+    """
+    line = F.col("line_no")
+    placed = rows.select("log_file", F.floor(line / BLOCK_LINES).alias("block"),
+                         F.coalesce(F.pmod(line, F.lit(BLOCK_LINES)), F.lit(0)).cast("int").alias("place"),
+                         F.col(key).alias("key"))
+    return placed.mapInArrow(_gather, "log_file string, block bigint, key string, places array<int>")
+
+
 def _count_new_lines(_, chunks, state):
     """Count the lines of one block that no earlier batch held, by their key, and remember them."""
     seen = np.zeros(BLOCK_LINES, bool)
@@ -67,11 +88,12 @@ def _count_new_lines(_, chunks, state):
         packed = np.frombuffer(zlib.decompress(state.get[0]), np.uint8)
         seen = np.unpackbits(packed).astype(bool)
     for rows in chunks:
-        places, first = np.unique(rows["place"].to_numpy(), return_index=True)
+        places, first = np.unique(np.concatenate([np.empty(0, int), *rows["places"]]), return_index=True)
+        row = np.repeat(np.arange(len(rows)), rows["places"].map(len))[first]
         new = ~seen[places]
         seen[places] = True
-        added = rows["key"].iloc[first[new]].value_counts()
-        yield pd.DataFrame({"key": added.index, "added": added.to_numpy()})
+        added = pd.DataFrame({"key": rows["key"], "added": np.bincount(row[new], minlength=len(rows))})
+        yield added[added["added"] > 0].groupby("key", as_index=False).sum()
     state.update((zlib.compress(np.packbits(seen).tobytes(), 1),))
 
 
@@ -81,11 +103,7 @@ def _new_line_counts(rows: DataFrame, key: str) -> DataFrame:
     The state is a bit for each line, in blocks of :data:`BLOCK_LINES`, so it is read and saved once
     for a block and not for every line.
     """
-    line = F.col("line_no")
-    placed = rows.select("log_file", F.floor(line / BLOCK_LINES).alias("block"),
-                         F.coalesce(F.pmod(line, F.lit(BLOCK_LINES)), F.lit(0)).cast("int").alias("place"),
-                         F.col(key).alias("key"))
-    return placed.groupBy("log_file", "block").applyInPandasWithState(
+    return gathered_lines(rows, key).groupBy("log_file", "block").applyInPandasWithState(
         _count_new_lines, "key string, added bigint", "seen binary", "append", "NoTimeout").withColumnRenamed("key", key)
 
 

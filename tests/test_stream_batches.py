@@ -131,3 +131,13 @@ def test_each_delivery_takes_one_batch_and_one_state(spark, scratch):
         assert [p.batchId for p in query.recentProgress if p.stateOperators] == [n]
         assert [s.operatorName for s in query.recentProgress[0].stateOperators] == ["dedupeWithinWatermark"]
     assert counts(log_streams.current_counts(spark, f"{scratch}/counts", "request")) == {"/p": 4}
+
+
+def test_lines_of_one_agent_are_shuffled_together(spark):
+    """Rows made up for the test: two blocks of lines, two agents and a line without one, a line that comes twice."""
+    block = log_streams.BLOCK_LINES
+    rows = [("f", n, AGENTS[n % 2]) for n in [*range(40), 39, block, block + 2]] + [("f", 50, None)]
+    lines = spark.createDataFrame(rows, "log_file string, line_no bigint, agent string").coalesce(1)
+    got = {(r.block, r.key): sorted(r.places) for r in log_streams.gathered_lines(lines, "agent").collect()}
+    assert got == {(0, AGENTS[0]): list(range(0, 40, 2)), (0, AGENTS[1]): [*range(1, 40, 2), 39],
+                   (0, None): [50], (1, AGENTS[0]): [0, 2]}
